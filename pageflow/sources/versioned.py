@@ -1,0 +1,80 @@
+"""A table whose contents are replaced atomically by switching to a new version.
+
+Each version is a complete Parquet dataset in its own folder. A commit log of small files
+``_log/<sequence>`` names the data folder of each version; the highest sequence number is
+the current version. A new version becomes visible only when its log entry is created
+(after its data is fully written), and log entries are created with "fail if exists", so
+a failed or concurrent write never changes what readers see. Old versions are left in place
+for readers still using them; removing them is a retention decision for the table owner.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _log_dir(self):
+        return self._Path(f"{self.root}/_log")
+
+    def _entries(self) -> list[int]:
+        d = self._log_dir()
+        if not self._fs.exists(d):
+            return []
+        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(d) if s.getPath().getName().isdigit())
+
+    def current_path(self) -> str | None:
+        entries = self._entries()
+        if not entries:
+            return None
+        stream = self._fs.open(self._Path(f"{self.root}/_log/{entries[-1]:020d}"))
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            return reader.readLine()
+        finally:
+            stream.close()
+
+    def _append_log(self, data_path: str) -> None:
+        entries = self._entries()
+        nxt = (entries[-1] + 1) if entries else 0
+        out = self._fs.create(self._Path(f"{self.root}/_log/{nxt:020d}"), False)
+        try:
+            out.write(bytearray(data_path.encode("utf-8")))
+        finally:
+            out.close()
+
+    def exists(self) -> bool:
+        return self.current_path() is not None
+
+    def adopt(self, data_path: str) -> None:
+        """Make an existing Parquet dataset the first version (nothing is copied)."""
+        if self.exists():
+            raise ValueError(f"{self.root} already has a version")
+        self._append_log(data_path)
+
+    def read(self) -> DataFrame:
+        path = self.current_path()
+        if path is None:
+            raise FileNotFoundError(f"no version of {self.root}")
+        return self.spark.read.parquet(path)
+
+    def replace(self, df: DataFrame) -> str:
+        """Write ``df`` as the next version and switch to it; returns its data folder.
+
+        If the write fails, the log is untouched and the current version stays current.
+        """
+        path = f"{self.root}/v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        self._append_log(path)
+        return path
