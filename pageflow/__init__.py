@@ -13,4 +13,12 @@ with ``DataFrame.transform``:
 - ``pageflow.streaming``: Structured Streaming versions of the ingest and cleaning jobs.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# Python code that runs inside tasks (the page parser, the fetcher, the forecast solver) is
+# shipped with each task by value, so executors need no copy of this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -41,15 +41,17 @@ def parse_timestamp(col: Column | str) -> Column:
 
 
 def parse_float(col: Column | str) -> Column:
-    """ASCII-trim, then cast to a 32-bit float if the text is a number, NaN or Infinity."""
-    s = ascii_trim(_c(col))
-    return F.when(s.rlike(FLOAT_TEXT), s.try_cast("float"))
+    """ASCII-trim, then cast to a 32-bit float if the text is a number, NaN or Infinity.
+
+    The anchored ``regexp_extract`` yields the whole text when it has the right shape and
+    the empty string (which casts to NULL) otherwise, so the text is scanned once.
+    """
+    return F.regexp_extract(ascii_trim(_c(col)), FLOAT_TEXT, 0).try_cast("float")
 
 
 def parse_decimal(col: Column | str) -> Column:
     """ASCII-trim, then cast to a double if the text is a plain decimal number."""
-    s = ascii_trim(_c(col))
-    return F.when(s.rlike(DECIMAL_NUMBER), s.try_cast("double"))
+    return F.regexp_extract(ascii_trim(_c(col)), DECIMAL_NUMBER, 0).try_cast("double")
 
 
 def remove_unit(col: Column | str, unit: str) -> Column:

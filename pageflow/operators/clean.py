@@ -41,8 +41,24 @@ def typed_fields(unicode_space: bool = False) -> dict[str, Column]:
 
 
 def type_observations(raw: DataFrame, unicode_space: bool = False) -> DataFrame:
-    """Replace the four text fields with typed values, in place, keeping every row."""
-    return raw.withColumns(typed_fields(unicode_space))
+    """Replace the four text fields with typed values, in place, keeping every row.
+
+    The typed values are produced by a one-element ``inline`` generator. A filter on them
+    (such as the completeness test) then stays above the generator instead of being pushed
+    below it with the parsing expressions copied into its condition, so each field is
+    parsed once per row. Filters on the pass-through columns still reach the scan.
+    """
+    typed = typed_fields(unicode_space)
+    others = [c for c in raw.columns if c not in typed]
+    packed = F.struct(*[v.alias(k) for k, v in typed.items()])
+    return raw.select(*others, F.inline(F.array(packed))).select(*raw.columns)
+
+
+def with_typed(raw: DataFrame, prefix: str = "t_") -> DataFrame:
+    """Keep the raw text fields and add their typed values as ``<prefix><field>`` columns,
+    each parsed once per row (see ``type_observations``)."""
+    packed = F.struct(*[v.alias(prefix + k) for k, v in typed_fields().items()])
+    return raw.select(*raw.columns, F.inline(F.array(packed)))
 
 
 def is_complete(cols=FIELDS) -> Column:
@@ -93,10 +109,9 @@ def null_causes(raw: DataFrame) -> DataFrame:
     One aggregation computes all sixteen counts (partial counts are combined before the
     single-row result), then ``stack`` turns them into one row per field.
     """
-    typed = typed_fields()
     aggs = []
     for name in FIELDS:
-        raw_c, val = F.col(name), typed[name]
+        raw_c, val = F.col(name), F.col(f"t_{name}")
         nan = F.lit(False) if name == "date" else F.isnan(val)
         aggs += [
             F.count_if(raw_c.isNull()).alias(f"{name}__raw_null"),
@@ -104,7 +119,7 @@ def null_causes(raw: DataFrame) -> DataFrame:
             F.count_if(val.isNotNull() & nan).alias(f"{name}__nan"),
             F.count_if(val.isNotNull() & ~nan).alias(f"{name}__parsed"),
         ]
-    counts = raw.agg(*aggs)
+    counts = with_typed(raw).agg(*aggs)
     args = ", ".join(
         f"'{n}', `{n}__raw_null`, `{n}__unparsed`, `{n}__nan`, `{n}__parsed`" for n in FIELDS
     )
@@ -127,9 +142,7 @@ def split_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Both come from the same typed projection; together they hold every input row.
     """
-    typed = raw.withColumns({f"t_{k}": v for k, v in typed_fields().items()}).withColumn(
-        "reject_field", reject_reason()
-    )
+    typed = with_typed(raw).withColumn("reject_field", reject_reason())
     kept = typed.where(F.col("reject_field").isNull()).select(
         *[F.col(f"t_{c}").alias(c) if c in FIELDS else F.col(c) for c in CLEAN_COLUMNS]
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pageflow.operators import merge as M
 from pageflow.operators.clean import clean_with_ingest
 from pageflow.session import new_run_dir
-from pageflow.sources.tables import read_table, table_path
+from pageflow.sources.tables import read_table, spread, table_path
 from pageflow.sources.versioned import VersionedTable
 
 # Load time stamped on every row a merge writes.
@@ -18,7 +18,7 @@ MERGE_LOADED_AT = dt.datetime(2026, 12, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 def merge_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newly cleaned observations, one row per (station_id, date)."""
-    return M.latest_per_key(clean_with_ingest(read_table(spark, data_dir, "raw_observations")))
+    return M.latest_per_key(clean_with_ingest(spread(read_table(spark, data_dir, "raw_observations"))))
 
 
 def archive_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

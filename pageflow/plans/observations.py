@@ -15,14 +15,16 @@ from pageflow.operators import clean as C
 from pageflow.operators.joins import broadcast_if_small
 from pageflow.operators.sequence import assign_runs, neighbour_pairs, range_window, time_bucket
 from pageflow.session import new_run_dir
-from pageflow.sources.tables import read_table
+from pageflow.sources.tables import read_table, spread
 
 # Width of the time buckets that split one station's history across tasks.
 BUCKET_SECONDS = 3600
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_observations")
+def _raw(spark: SparkSession, data_dir: str, parse: bool = True) -> DataFrame:
+    """The raw lines; spread over all cores first when they are about to be parsed."""
+    raw = read_table(spark, data_dir, "raw_observations")
+    return spread(raw) if parse else raw
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def quarantine_observations(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def dedupe_raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove exact repeats of raw lines left by files that landed twice."""
-    return C.dedupe_exact(_raw(spark, data_dir))
+    return C.dedupe_exact(_raw(spark, data_dir, parse=False))
 
 
 def preview_weather(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -242,6 +244,6 @@ def stations_without_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_station_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw line counts per station_id that is NULL or missing from the station list."""
-    counts = _raw(spark, data_dir).groupBy("station_id").agg(F.count(F.lit(1)).alias("rows"))
+    counts = _raw(spark, data_dir, parse=False).groupBy("station_id").agg(F.count(F.lit(1)).alias("rows"))
     known = _stations(spark, data_dir).select("station_id")
     return counts.join(known, "station_id", "left_anti")

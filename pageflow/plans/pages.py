@@ -18,15 +18,21 @@ from pageflow.operators.joins import broadcast_if_small
 from pageflow.session import new_run_dir
 from pageflow.sources.csv import csv_scan, csv_sink, text_schema
 from pageflow.sources.jdbc import Database, embedded_database, jdbc_scan, jdbc_sink
-from pageflow.sources.tables import read_table
+from pageflow.sources.tables import read_table, spread
 
 
 def _weather(spark, data_dir):
     return read_table(spark, data_dir, "weather_pages")
 
 
+def _weather_markup(spark, data_dir):
+    """Weather pages about to be parsed, spread over all cores."""
+    return spread(_weather(spark, data_dir))
+
+
 def _catalog(spark, data_dir):
-    return read_table(spark, data_dir, "catalog_pages")
+    """Listing pages (always parsed), spread over all cores."""
+    return spread(read_table(spark, data_dir, "catalog_pages"))
 
 
 # ---------------------------------------------------------------- weather page contents
@@ -34,12 +40,12 @@ def _catalog(spark, data_dir):
 
 def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature, condition, wind speed and humidity text of every status-200 poll."""
-    return X.current_conditions(_weather(spark, data_dir))
+    return X.current_conditions(_weather_markup(spark, data_dir))
 
 
 def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each condition text (first paragraph, stripped) is reported per station."""
-    pages = X.ok_pages(_weather(spark, data_dir)).select("station_id", "html")
+    pages = X.ok_pages(_weather_markup(spark, data_dir)).select("station_id", "html")
     x = X.with_fields(pages, {"condition": X.WEATHER_FIELDS["condition"]})
     return x.groupBy("station_id", strip_text(F.col("x.condition")).alias("condition")).agg(
         F.count(F.lit(1)).alias("polls")
@@ -49,7 +55,7 @@ def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def conditions_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: successful polls, and those lacking the temperature element or a
     qualifying wind speed or humidity row."""
-    pages = X.ok_pages(_weather(spark, data_dir)).select("station_id", "html")
+    pages = X.ok_pages(_weather_markup(spark, data_dir)).select("station_id", "html")
     x = X.with_fields(pages, X.WEATHER_FIELDS)
     t = X.weather_texts(F.col("x"))
     return x.groupBy("station_id").agg(
@@ -70,7 +76,9 @@ def observation_log_rows(pages: DataFrame, max_polls: int = 10) -> DataFrame:
     the page bodies of all other polls are never shuffled.
     """
     kept = P.polls_until_failure(pages, max_polls)
-    bodies = pages.select("page_id", "html").join(broadcast_if_small(kept.select("page_id", "url", "fetched_at", "poll_no")), "page_id")
+    bodies = spread(pages.select("page_id", "html")).join(
+        broadcast_if_small(kept.select("page_id", "url", "fetched_at", "poll_no")), "page_id"
+    )
     x = X.with_fields(bodies, X.WEATHER_FIELDS)
     t = X.weather_texts(F.col("x"))
     return x.select(
@@ -113,7 +121,7 @@ def scrape_and_load_weather(
     """Load typed observations scraped from weather pages as database table ``table``
     (replacing it) and return the table as read back from the database."""
     db = db or embedded_database("pageflow")
-    rows = scraped_observations(_weather(spark, data_dir))
+    rows = scraped_observations(_weather_markup(spark, data_dir))
     jdbc_sink(rows, db, table)
     return jdbc_scan(spark, db, table)
 
@@ -224,4 +232,4 @@ def first_items_per_page(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 
 def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, first heading, first paragraph and first link of every stored page."""
-    return X.page_summary(read_table(spark, data_dir, "site_pages"))
+    return X.page_summary(spread(read_table(spark, data_dir, "site_pages")))

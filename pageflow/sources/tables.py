@@ -28,6 +28,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (text parsing, page extraction) at least one task per core.
+
+    A scan yields one task per file split or row group, so a small table stored as a single
+    row group is read by one task. When the scan has fewer partitions than the cluster's
+    default parallelism, the rows are spread round-robin first; a large input already has
+    more splits than cores and is left untouched, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
+    """``read_table`` (optionally pruned to ``columns``) followed by ``spread``."""
+    df = read_table(spark, data_dir, name)
+    return spread(df.select(*columns) if columns else df)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The table ``name`` read as a stream of Parquet files.
 
