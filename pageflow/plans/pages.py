@@ -14,7 +14,6 @@ from pageflow.functions.text import strip_text
 from pageflow.functions.urls import url_host
 from pageflow.operators import extract as X
 from pageflow.operators import polls as P
-from pageflow.operators.joins import broadcast_if_small
 from pageflow.session import new_run_dir
 from pageflow.sources.csv import csv_scan, csv_sink, text_schema
 from pageflow.sources.jdbc import Database, embedded_database, jdbc_scan, jdbc_sink
@@ -72,12 +71,13 @@ OBSERVATION_LOG_COLUMNS = ("url", "poll_no", "date", "temperature", "humidity",
 def observation_log_rows(pages: DataFrame, max_polls: int = 10) -> DataFrame:
     """Raw observation lines of each URL's bounded polling run (stops at the first failure).
 
-    Only the kept polls (at most ``max_polls`` per URL) are joined back to their markup, so
-    the page bodies of all other polls are never shuffled.
+    Only the kept polls (at most ``max_polls`` per URL) are joined back to their markup and
+    parsed. The kept set is small, so adaptive execution broadcasts it at runtime and the page
+    bodies are not shuffled; if it is not small, both sides are shuffled by page id.
     """
     kept = P.polls_until_failure(pages, max_polls)
     bodies = spread(pages.select("page_id", "html")).join(
-        broadcast_if_small(kept.select("page_id", "url", "fetched_at", "poll_no")), "page_id"
+        kept.select("page_id", "url", "fetched_at", "poll_no"), "page_id"
     )
     x = X.with_fields(bodies, X.WEATHER_FIELDS)
     t = X.weather_texts(F.col("x"))
