@@ -96,7 +96,7 @@ def observation_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
     output) and return the lines read back from it."""
     out = out_dir or new_run_dir(spark, "observation_log") + "/csv"
     csv_sink(observation_log_rows(_weather(spark, data_dir)), out)
-    back = csv_scan(spark, out, text_schema(OBSERVATION_LOG_COLUMNS))
+    back = csv_scan(spark, out, text_schema(OBSERVATION_LOG_COLUMNS), keep_empty=True)
     return back.withColumn("poll_no", F.col("poll_no").cast("int"))
 
 

@@ -20,6 +20,7 @@ from pageflow.functions.html import (
     parse_page,
 )
 from pageflow.plans import pages as P
+from pageflow.sources.tables import read_table
 
 
 def first_text(html, sel):
@@ -147,3 +148,12 @@ def test_match_counts_and_misalignment(spark, data_root):
     assert got == expected
     mis = {r.page_id for r in P.misaligned_catalog_pages(spark, d).collect()}
     assert mis == {k for k, v in expected.items() if len(set(v)) > 1}
+
+
+def test_observation_log_round_trips_through_csv(spark, data_root, scratch):
+    d = os.path.join(data_root, "odd")
+    pages = read_table(spark, d, "weather_pages")
+    expected = sorted((tuple(r) for r in P.observation_log_rows(pages).collect()), key=repr)
+    got = sorted((tuple(r) for r in P.observation_log(spark, d, out_dir=f"{scratch}/obslog").collect()), key=repr)
+    assert got == expected
+    assert len(expected) > 0
