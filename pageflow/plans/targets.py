@@ -34,6 +34,7 @@ def fetch_pages(
     out_dir: str | None = None,
     transport: FT.Transport = FT.urllib_transport,
     per_host_delay: float = 1.0,
+    lanes_per_host: int = 1,
 ) -> DataFrame:
     """Fetch every validated target and store one snapshot row per request.
 
@@ -42,5 +43,5 @@ def fetch_pages(
     """
     out = out_dir or new_run_dir(spark, "fetch_pages") + "/snapshots"
     kept, _ = T.validate_targets(_targets(spark, data_dir))
-    FT.store_snapshots(FT.fetch_pages(kept, transport, per_host_delay), out)
+    FT.store_snapshots(FT.fetch_pages(kept, transport, per_host_delay, lanes_per_host=lanes_per_host), out)
     return FT.read_snapshots(spark, out)

@@ -1,7 +1,7 @@
 """Fetching a table of URLs into a snapshot table.
 
-The URL table is repartitioned by host, so each host's requests run in one task, one at a
-time, with a pause between requests to the same host. Every request yields one row, whether
+The URL table is repartitioned by host (or by host lane, for hosts split over several
+tasks), so each lane's requests run in one task, one at a time, with a pause between them. Every request yields one row, whether
 it got a response or not. Because fetching has side effects and gives different answers when
 repeated, the snapshots are written to storage before anything reads them; a task retried
 by Spark only repeats requests, it never mixes answers into already-written output.
@@ -68,8 +68,8 @@ def _fetch_batches(transport: Transport, delay: float, timeout: float):
         last_hit: dict[str, float] = {}
         for pdf in batches:
             out = []
-            for target_id, url, agent, host in zip(pdf["target_id"], pdf["url"], pdf["user_agent"], pdf["host"]):
-                wait = last_hit.get(host, 0.0) + delay - time.monotonic()
+            for target_id, url, agent, lane in zip(pdf["target_id"], pdf["url"], pdf["user_agent"], pdf["lane"]):
+                wait = last_hit.get(lane, 0.0) + delay - time.monotonic()
                 if wait > 0:
                     time.sleep(wait)
                 headers = {"User-Agent": agent} if isinstance(agent, str) else {}
@@ -78,7 +78,7 @@ def _fetch_batches(transport: Transport, delay: float, timeout: float):
                 try:
                     status, resp_headers, body = transport(url, headers, timeout)
                     html = decode_body(body, resp_headers)
-                    last_hit[host] = time.monotonic()
+                    last_hit[lane] = time.monotonic()
                 except Exception as e:  # no response: keep the row with its error
                     error = f"{type(e).__name__}: {e}"
                 out.append((target_id, url, fetched_at, status, html, error))
@@ -95,18 +95,27 @@ def fetch_pages(
     per_host_delay: float = 1.0,
     timeout: float = 10.0,
     partitions: int | None = None,
+    lanes_per_host: int = 1,
 ) -> DataFrame:
     """GET every ``url`` of ``targets`` (with its ``user_agent`` header when set).
 
     Returns the lazily evaluated snapshots (``SNAPSHOT_SCHEMA``); pass them to
-    ``store_snapshots`` before reading them. ``per_host_delay`` seconds separate two
-    requests to the same host that got a response.
+    ``store_snapshots`` before reading them. A host receives at most one request per
+    ``per_host_delay`` seconds (counted between requests that got a response).
+
+    A host with many URLs can be split into ``lanes_per_host`` lanes (by a hash of the URL),
+    each its own task; every lane then waits ``lanes_per_host`` times as long between its
+    requests, so the host's request rate is unchanged while a large host no longer runs in a
+    single task.
     """
     spark = targets.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     t = targets.select("target_id", "url", "user_agent").withColumn("host", url_host("url"))
-    t = t.repartition(n, "host").sortWithinPartitions("host", "target_id")
-    return t.mapInPandas(_fetch_batches(transport, per_host_delay, timeout), SNAPSHOT_SCHEMA)
+    lane = F.pmod(F.xxhash64("url"), F.lit(lanes_per_host))
+    t = t.withColumn("lane", F.concat_ws("#", "host", lane.cast("string")))
+    t = t.repartition(n, "lane").sortWithinPartitions("lane", "target_id")
+    batches = _fetch_batches(transport, per_host_delay * lanes_per_host, timeout)
+    return t.mapInPandas(batches, SNAPSHOT_SCHEMA)
 
 
 def store_snapshots(snapshots: DataFrame, path: str) -> None:
