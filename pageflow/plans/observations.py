@@ -247,3 +247,56 @@ def unknown_station_observations(spark: SparkSession, data_dir: str) -> DataFram
     counts = _raw(spark, data_dir, parse=False).groupBy("station_id").agg(F.count(F.lit(1)).alias("rows"))
     known = _stations(spark, data_dir).select("station_id")
     return counts.join(known, "station_id", "left_anti")
+
+
+def station_local_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summaries per station on the station's own calendar (its IANA time zone from
+    the station list), one row per line; stations are broadcast after a size check."""
+    rows = _clean_per_line(spark, data_dir)
+    zones = broadcast_if_small(_stations(spark, data_dir).select("station_id", "timezone"))
+    local = rows.join(zones, "station_id").withColumn(
+        "local_day", utc_day(F.from_utc_timestamp("date", F.col("timezone")))
+    )
+    return local.groupBy("station_id", "local_day", "timezone").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("temperature").alias("min_temperature"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg("humidity").alias("avg_humidity"),
+        F.max("wind_speed").alias("max_wind_speed"),
+    )
+
+
+def station_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed station with its poll count, successful polls, last successful poll and
+    last cleaned reading, so stations whose page or landing files went quiet stand out.
+
+    Both per-station summaries are aggregations combined map-side; the station list is the
+    driving side of two left joins on one row per station.
+    """
+    polls = (
+        read_table(spark, data_dir, "weather_pages")
+        .groupBy("station_id")
+        .agg(
+            F.count(F.lit(1)).alias("polls"),
+            F.count_if(F.col("status") == 200).alias("ok_polls"),
+            F.max(F.when(F.col("status") == 200, F.col("fetched_at"))).alias("last_ok_poll_at"),
+        )
+    )
+    readings = (
+        _clean(spark, data_dir)
+        .where(F.col("station_id").isNotNull())
+        .groupBy("station_id")
+        .agg(F.count(F.lit(1)).alias("readings"), F.max("date").alias("last_reading_at"))
+    )
+    stations = _stations(spark, data_dir).select("station_id", "name")
+    out = stations.join(polls, "station_id", "left").join(readings, "station_id", "left")
+    return out.select(
+        "station_id",
+        "name",
+        F.coalesce("polls", F.lit(0)).alias("polls"),
+        F.coalesce("ok_polls", F.lit(0)).alias("ok_polls"),
+        "last_ok_poll_at",
+        F.coalesce("readings", F.lit(0)).alias("readings"),
+        "last_reading_at",
+    )

@@ -150,3 +150,25 @@ SELECT station_id, count(*) AS rows FROM raw_observations r
 WHERE station_id IS NULL OR NOT EXISTS (SELECT 1 FROM stations s WHERE s.station_id = r.station_id)
 GROUP BY station_id
 """
+
+# Daily summaries on each station's local calendar.
+STATION_LOCAL_DAILY_STATS_SQL = f"""
+SELECT c.station_id, CAST(timezone(s.timezone, c.date) AS DATE) AS local_day, s.timezone,
+  count(*) AS readings, min(temperature) AS min_temperature, avg(temperature) AS avg_temperature,
+  max(temperature) AS max_temperature, avg(humidity) AS avg_humidity, max(wind_speed) AS max_wind_speed
+FROM ({_PER_LINE}) c JOIN stations s ON c.station_id = s.station_id
+GROUP BY c.station_id, CAST(timezone(s.timezone, c.date) AS DATE), s.timezone
+"""
+
+# Per station: polls, successes, last successful poll, readings and last reading.
+STATION_FETCH_HEALTH_SQL = f"""
+SELECT s.station_id, s.name, coalesce(p.polls, 0) AS polls, coalesce(p.ok_polls, 0) AS ok_polls,
+  p.last_ok_poll_at, coalesce(r.readings, 0) AS readings, r.last_reading_at
+FROM stations s
+LEFT JOIN (SELECT station_id, count(*) AS polls, count(*) FILTER (WHERE status = 200) AS ok_polls,
+                  max(fetched_at) FILTER (WHERE status = 200) AS last_ok_poll_at
+           FROM weather_pages GROUP BY station_id) p ON p.station_id = s.station_id
+LEFT JOIN (SELECT station_id, count(*) AS readings, max(date) AS last_reading_at
+           FROM ({CLEAN_OBSERVATIONS_SQL}) WHERE station_id IS NOT NULL GROUP BY station_id) r
+  ON r.station_id = s.station_id
+"""

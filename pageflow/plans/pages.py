@@ -233,3 +233,17 @@ def first_items_per_page(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, first heading, first paragraph and first link of every stored page."""
     return X.page_summary(spread(read_table(spark, data_dir, "site_pages")))
+
+
+def catalog_stock_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop host: listed items, items in stock, and the units in stock that availability
+    texts such as ``In stock (17 available)`` state."""
+    lists = X.catalog_lists(_catalog(spark, data_dir).select("page_id", "url", "html"))
+    items = X.catalog_items(lists.withColumn("page_id", F.struct("page_id", url_host("url").alias("host"))))
+    text = F.col("availability")
+    units = F.regexp_extract(text, r"\((\d+) available\)", 1)
+    return items.groupBy(F.col("page_id.host").alias("host")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_if(text.startswith("In stock")).alias("in_stock"),
+        F.sum(F.when(units != "", units.cast("long"))).alias("units_available"),
+    )

@@ -157,3 +157,25 @@ def test_observation_log_round_trips_through_csv(spark, data_root, scratch):
     got = sorted((tuple(r) for r in P.observation_log(spark, d, out_dir=f"{scratch}/obslog").collect()), key=repr)
     assert got == expected
     assert len(expected) > 0
+
+
+def test_stock_by_host_matches_tree_reading(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    expected = {}
+    for r in _stored(d, "catalog_pages").itertuples():
+        host = re.search(r"://([^/]*)", r.url).group(1).lower()
+        lists = N.catalog(r.html)
+        n = max(len(x) for x in lists)
+        if n == 0:
+            continue
+        avail = [N.pystrip(a) for a in lists[3]] + [None] * (n - len(lists[3]))
+        e = expected.setdefault(host, [0, 0, None])
+        e[0] += n
+        for a in avail:
+            if a is not None and a.startswith("In stock"):
+                e[1] += 1
+            m = re.search(r"\((\d+) available\)", a or "")
+            if m:
+                e[2] = (e[2] or 0) + int(m.group(1))
+    got = {r.host: [r.items, r.in_stock, r.units_available] for r in P.catalog_stock_by_host(spark, d).collect()}
+    assert got == expected
