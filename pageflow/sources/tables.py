@@ -36,10 +36,12 @@ def spread(df: DataFrame) -> DataFrame:
     default parallelism, the rows are spread round-robin first; a large input already has
     more splits than cores and is left untouched, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's split
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
