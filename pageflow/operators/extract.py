@@ -24,6 +24,7 @@ from pageflow.functions.html import (
 )
 from pageflow.functions.parse import parse_price, rating_to_int
 from pageflow.functions.text import strip_text
+from pageflow.operators.reshape import match_counts, zip_by_position
 
 MISSING = "N/A"
 
@@ -53,7 +54,7 @@ SUMMARY_FIELDS = {
 }
 
 
-def ok_pages(pages: DataFrame) -> DataFrame:
+def keep_ok_responses(pages: DataFrame) -> DataFrame:
     """Pages whose status is exactly 200 (NULL status, other 2xx codes and errors drop)."""
     return pages.where(F.col("status") == 200)
 
@@ -87,7 +88,7 @@ def weather_texts(x: Column) -> dict[str, Column]:
 
 def current_conditions(pages: DataFrame) -> DataFrame:
     """Temperature, condition, wind speed and humidity text of every status-200 page."""
-    x = with_fields(ok_pages(pages).select("page_id", "url", "fetched_at", "html"), WEATHER_FIELDS)
+    x = with_fields(keep_ok_responses(pages).select("page_id", "url", "fetched_at", "html"), WEATHER_FIELDS)
     t = weather_texts(F.col("x"))
     return x.select("page_id", "url", "fetched_at", *[t[k].alias(k) for k in ("temperature", "condition", "wind_speed", "humidity")])
 
@@ -100,23 +101,21 @@ def catalog_lists(pages: DataFrame) -> DataFrame:
 def catalog_items(lists: DataFrame, first_n: int | None = None) -> DataFrame:
     """One row per aligned position of each page's lists, short lists padded with NULL.
 
-    The lists are zipped by index (``arrays_zip`` pads to the longest) and exploded with
-    their position, inside the page's own row: no shuffle. ``first_n`` keeps only the
-    first positions, cutting the lists before the explosion.
+    The lists are zipped by index and exploded with their position inside the page's own
+    row (``reshape.zip_by_position``): no shuffle. ``first_n`` keeps only the first
+    positions, cutting the lists before the explosion.
     """
     x = F.col("x")
     names = ("titles", "ratings", "prices", "availability")
     arrays = [x[n] if first_n is None else F.slice(x[n], 1, first_n) for n in names]
-    lists = lists.select("page_id", *[a.alias(n) for a, n in zip(arrays, names)])
-    items = lists.select("page_id", F.posexplode(F.arrays_zip(*names)).alias("pos", "it"))
-    it = F.col("it")
+    items = zip_by_position(lists.select("page_id", *[a.alias(n) for a, n in zip(arrays, names)]), names)
     return items.select(
         "page_id",
-        F.col("pos").cast("int").alias("pos"),
-        it["titles"].alias("title"),
-        rating_to_int(it["ratings"]).alias("star_rating"),
-        parse_price(it["prices"]).alias("price_pounds"),
-        strip_text(it["availability"]).alias("availability"),
+        "pos",
+        F.col("titles").alias("title"),
+        rating_to_int("ratings").alias("star_rating"),
+        parse_price("prices").alias("price_pounds"),
+        strip_text("availability").alias("availability"),
     )
 
 
@@ -127,18 +126,76 @@ def product_catalog(pages: DataFrame) -> DataFrame:
 
 def catalog_match_counts(pages: DataFrame) -> DataFrame:
     """How many titles, ratings, prices and availabilities each listing page holds."""
-    x = F.col("x")
-    return catalog_lists(pages.select("page_id", "url", "html")).select(
-        "page_id",
-        "url",
-        F.size(x["titles"]).alias("n_titles"),
-        F.size(x["ratings"]).alias("n_ratings"),
-        F.size(x["prices"]).alias("n_prices"),
-        F.size(x["availability"]).alias("n_availability"),
-    )
+    names = ("titles", "ratings", "prices", "availability")
+    lists = catalog_lists(pages.select("page_id", "url", "html"))
+    return match_counts(lists.select("page_id", "url", *[F.col(f"x.{n}").alias(n) for n in names]), names, ["page_id", "url"])
 
 
 def page_summary(pages: DataFrame) -> DataFrame:
     """Title, first heading, first paragraph and first link of each page, unstripped."""
     x = with_fields(pages.select("page_id", "html"), SUMMARY_FIELDS)
     return x.select("page_id", "x.title", "x.heading", "x.paragraph", "x.link")
+
+
+# ---------------------------------------------------------------- single-purpose extractors
+
+
+def _one(pages: DataFrame, field, name: str, html: str) -> DataFrame:
+    return pages.withColumn(name, extract(F.col(html), {name: field})[name])
+
+
+def _listed(pages: DataFrame, field, name: str, html: str, key: str) -> DataFrame:
+    x = pages.select(key, extract(F.col(html), {name: field})[name].alias("_list"))
+    return x.select(key, F.posexplode("_list").alias("pos", name)).withColumn("pos", F.col("pos").cast("int"))
+
+
+def extract_first_text(pages: DataFrame, sel: Sel, name: str = "text", html: str = "html") -> DataFrame:
+    """Add the text of the first element matching ``sel`` (descendants included)."""
+    return _one(pages, FirstText(sel), name, html)
+
+
+def extract_first_attr(pages: DataFrame, sel: Sel, attr: str, name: str | None = None, html: str = "html") -> DataFrame:
+    """Add an attribute of the first element matching ``sel`` (NULL if it lacks it)."""
+    return _one(pages, FirstAttr(sel, attr), name or attr, html)
+
+
+def extract_by_class(pages: DataFrame, tag: str, cls: str, name: str = "text", html: str = "html") -> DataFrame:
+    """Add the text of the first ``tag`` passing the class test for ``cls``."""
+    return extract_first_text(pages, Sel(tag, cls=cls), name, html)
+
+
+def extract_all_text(pages: DataFrame, sel: Sel, scope: Scope | None = None, key: str = "page_id", html: str = "html") -> DataFrame:
+    """``(key, pos, text)``: one row per matching element, in document order."""
+    return _listed(pages, AllText(sel, scope), "text", html, key)
+
+
+def extract_child_attr(
+    pages: DataFrame, sel: Sel, child: str, attr: str, scope: Scope | None = None, key: str = "page_id", html: str = "html"
+) -> DataFrame:
+    """``(key, pos, value)``: for each match, ``attr`` of its first ``child`` descendant."""
+    return _listed(pages, AllChildAttr(sel, child, attr, scope), "value", html, key)
+
+
+def extract_class_token(
+    pages: DataFrame, tag: str, contains: str, scope: Scope | None = None, key: str = "page_id", html: str = "html"
+) -> DataFrame:
+    """``(key, pos, token)``: the last class token of each ``tag`` whose class attribute
+    contains ``contains``."""
+    return _listed(pages, AllLastClassToken(Sel(tag, cls_contains=contains), scope), "token", html, key)
+
+
+def extract_after_anchor(
+    pages: DataFrame, anchor: Sel, sel: Sel, hops: int = 2, key: str = "page_id", html: str = "html"
+) -> DataFrame:
+    """``(key, pos, text)`` of elements matching ``sel`` inside the node ``hops`` siblings
+    after the first ``anchor`` element; nothing when that node is missing or not an element."""
+    return extract_all_text(pages, sel, Scope(anchor, hops), key, html)
+
+
+def extract_table_rows(pages: DataFrame, min_cells: int = 2, key: str = "page_id", html: str = "html") -> DataFrame:
+    """``(key, pos, label, value)``: each ``tr`` with at least ``min_cells`` ``td``, its first
+    ``th`` text as label (NULL without one) and its first ``td`` text as value."""
+    fields = {"labels": TableRows("label", min_cells), "values": TableRows("value", min_cells)}
+    x = pages.select(key, extract(F.col(html), fields).alias("_t"))
+    rows = x.select(key, F.posexplode(F.arrays_zip(F.col("_t.labels").alias("label"), F.col("_t.values").alias("value"))).alias("pos", "_r"))
+    return rows.select(key, F.col("pos").cast("int").alias("pos"), F.col("_r.label").alias("label"), F.col("_r.value").alias("value"))

@@ -14,6 +14,7 @@ from pageflow.functions.text import strip_text
 from pageflow.functions.urls import url_host
 from pageflow.operators import extract as X
 from pageflow.operators import polls as P
+from pageflow.operators.reshape import fill_missing
 from pageflow.session import new_run_dir
 from pageflow.sources.csv import csv_scan, csv_sink, text_schema
 from pageflow.sources.jdbc import Database, embedded_database, jdbc_scan, jdbc_sink
@@ -44,7 +45,7 @@ def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each condition text (first paragraph, stripped) is reported per station."""
-    pages = X.ok_pages(_weather_markup(spark, data_dir)).select("station_id", "html")
+    pages = X.keep_ok_responses(_weather_markup(spark, data_dir)).select("station_id", "html")
     x = X.with_fields(pages, {"condition": X.WEATHER_FIELDS["condition"]})
     return x.groupBy("station_id", strip_text(F.col("x.condition")).alias("condition")).agg(
         F.count(F.lit(1)).alias("polls")
@@ -54,7 +55,7 @@ def condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def conditions_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: successful polls, and those lacking the temperature element or a
     qualifying wind speed or humidity row."""
-    pages = X.ok_pages(_weather_markup(spark, data_dir)).select("station_id", "html")
+    pages = X.keep_ok_responses(_weather_markup(spark, data_dir)).select("station_id", "html")
     x = X.with_fields(pages, X.WEATHER_FIELDS)
     t = X.weather_texts(F.col("x"))
     return x.groupBy("station_id").agg(
@@ -81,14 +82,15 @@ def observation_log_rows(pages: DataFrame, max_polls: int = 10) -> DataFrame:
     )
     x = X.with_fields(bodies, X.WEATHER_FIELDS)
     t = X.weather_texts(F.col("x"))
-    return x.select(
+    lines = x.select(
         "url",
         "poll_no",
         utc_text("fetched_at").alias("date"),
-        F.coalesce(t["temperature"], F.lit(X.MISSING)).alias("temperature"),
+        t["temperature"].alias("temperature"),
         t["humidity"].alias("humidity"),
         t["wind_speed"].alias("wind_speed"),
     )
+    return fill_missing(lines, ["temperature"], X.MISSING)
 
 
 def observation_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,7 +104,7 @@ def observation_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def scraped_observations(pages: DataFrame) -> DataFrame:
     """Typed, complete observations straight from status-200 weather pages."""
-    x = X.with_fields(X.ok_pages(pages).select("page_id", "station_id", "fetched_at", "html"), X.WEATHER_FIELDS)
+    x = X.with_fields(X.keep_ok_responses(pages).select("page_id", "station_id", "fetched_at", "html"), X.WEATHER_FIELDS)
     c = F.col("x")
     typed = x.select(
         "page_id",
