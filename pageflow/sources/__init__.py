@@ -1,0 +1,2 @@
+"""Readers and writers: stored Parquet tables, CSV folders, JDBC databases, versioned
+tables and the page fetcher."""
