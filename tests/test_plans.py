@@ -45,3 +45,10 @@ def test_latest_reading_combines_before_the_shuffle(spark, d):
 
 def test_station_join_is_broadcast(spark, d):
     assert "BroadcastHashJoin" in plan(OBS.observations_with_station(spark, d))
+
+
+def test_listing_and_summary_have_one_python_stage_and_no_key_shuffle(spark, d):
+    for df in (P.product_catalog_rows(spark, d), P.page_summary(spark, d)):
+        p = plan(df)
+        assert p.count("ArrowEvalPython") == 1
+        assert all("RoundRobinPartitioning" in line for line in p.splitlines() if "Exchange" in line)
