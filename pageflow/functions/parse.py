@@ -80,14 +80,31 @@ def rating_to_int(col: Column | str) -> Column:
     return F.when(c.isNotNull(), F.try_element_at(words, c))
 
 
-def utc_text(col: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format an instant as UTC wall-clock text, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(_c(col), F.current_timezone()), fmt)
+_DAY_US = 86_400 * 1_000_000
 
 
 def utc_day(col: Column | str) -> Column:
-    """The UTC calendar day of an instant, whatever the session time zone."""
-    return F.to_date(F.to_utc_timestamp(_c(col), F.current_timezone()))
+    """The UTC calendar day of an instant, computed from epoch microseconds so that no
+    session time zone (or its daylight-saving gaps) is involved."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(col)) / F.lit(_DAY_US)).cast("int"))
+
+
+def utc_text(col: Column | str) -> Column:
+    """An instant as UTC wall-clock text ``yyyy-MM-dd HH:mm:ss`` (whole seconds), computed
+    from epoch microseconds, whatever the session time zone."""
+    c = _c(col)
+    secs = F.pmod(F.floor(F.unix_micros(c) / F.lit(1_000_000)), F.lit(86_400))
+
+    def two(x):
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.when(
+        c.isNotNull(),
+        F.concat(
+            utc_day(c).cast("string"), F.lit(" "),
+            two(F.floor(secs / 3600)), F.lit(":"), two(F.floor(F.pmod(secs, F.lit(3600)) / 60)), F.lit(":"), two(F.pmod(secs, F.lit(60))),
+        ),
+    )
 
 
 def epoch_seconds(col: Column | str) -> Column:

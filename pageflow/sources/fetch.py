@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageflow.functions.parse import utc_day
 from pageflow.functions.urls import url_host
 
 SNAPSHOT_SCHEMA = (
@@ -121,7 +122,7 @@ def fetch_pages(
 def store_snapshots(snapshots: DataFrame, path: str) -> None:
     """Write snapshots partitioned by UTC fetch day, adding a ``page_id`` per response."""
     out = snapshots.withColumn("page_id", F.xxhash64("target_id", "url", "fetched_at")).withColumn(
-        "fetch_day", F.to_date(F.to_utc_timestamp("fetched_at", F.current_timezone()))
+        "fetch_day", utc_day("fetched_at")
     )
     out.write.mode("append").partitionBy("fetch_day").parquet(path)
 

@@ -35,16 +35,20 @@ def test_parse_timestamp(spark):
     assert one_column(spark, values, parse_timestamp) == expected
 
 
-def test_timestamp_is_utc_whatever_the_session_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+@pytest.mark.parametrize("zone", ["Asia/Ho_Chi_Minh", "America/New_York", "UTC"])
+def test_timestamp_is_utc_whatever_the_session_zone(spark, zone):
+    texts = ["2026-09-03 23:30:00", "2026-03-08 02:30:00", "2026-11-01 01:30:05", "1969-12-31 23:59:59"]
+    spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        df = spark.createDataFrame([("2026-09-03 23:30:00",)], "s string").select(parse_timestamp("s").alias("t"))
-        row = df.select(utc_text("t").alias("text"), utc_day("t").alias("day"), F.unix_timestamp("t").alias("epoch")).first()
+        df = spark.createDataFrame([(t,) for t in texts], "s string").select("s", parse_timestamp("s").alias("t"))
+        rows = df.select("s", utc_text("t").alias("text"), utc_day("t").alias("day"), F.unix_timestamp("t").alias("epoch")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert row.text == "2026-09-03 23:30:00"
-    assert row.day == dt.date(2026, 9, 3)
-    assert row.epoch == int(dt.datetime(2026, 9, 3, 23, 30, tzinfo=dt.timezone.utc).timestamp())
+    for r in rows:
+        when = dt.datetime.strptime(r.s, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+        assert r.text == r.s
+        assert r.day == when.date()
+        assert r.epoch == int(when.timestamp())
 
 
 @pytest.mark.parametrize(
