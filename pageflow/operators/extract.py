@@ -98,19 +98,21 @@ def catalog_lists(pages: DataFrame) -> DataFrame:
     return with_fields(pages, CATALOG_FIELDS)
 
 
-def catalog_items(lists: DataFrame, first_n: int | None = None) -> DataFrame:
+def catalog_items(lists: DataFrame, first_n: int | None = None, keys=("page_id",)) -> DataFrame:
     """One row per aligned position of each page's lists, short lists padded with NULL.
 
     The lists are zipped by index and exploded with their position inside the page's own
     row (``reshape.zip_by_position``): no shuffle. ``first_n`` keeps only the first
-    positions, cutting the lists before the explosion.
+    positions, cutting the lists before the explosion. ``keys`` are the page columns
+    carried to every item row.
     """
     x = F.col("x")
+    keys = list(keys)
     names = ("titles", "ratings", "prices", "availability")
     arrays = [x[n] if first_n is None else F.slice(x[n], 1, first_n) for n in names]
-    items = zip_by_position(lists.select("page_id", *[a.alias(n) for a, n in zip(arrays, names)]), names)
+    items = zip_by_position(lists.select(*keys, *[a.alias(n) for a, n in zip(arrays, names)]), names, keys)
     return items.select(
-        "page_id",
+        *keys,
         "pos",
         F.col("titles").alias("title"),
         rating_to_int("ratings").alias("star_rating"),

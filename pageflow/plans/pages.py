@@ -210,11 +210,16 @@ def catalog_price_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _items_with_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed items with the lower-cased host of their page's URL."""
+    pages = _catalog(spark, data_dir).select("page_id", url_host("url").alias("host"), "html")
+    return X.catalog_items(X.catalog_lists(pages), keys=("page_id", "host"))
+
+
 def catalog_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop host: items, and items whose title, rating, price or availability is NULL."""
-    lists = X.catalog_lists(_catalog(spark, data_dir).select("page_id", "url", "html"))
-    items = X.catalog_items(lists.withColumn("page_id", F.struct("page_id", url_host("url").alias("host"))))
-    return items.groupBy(F.col("page_id.host").alias("host")).agg(
+    items = _items_with_host(spark, data_dir)
+    return items.groupBy("host").agg(
         F.count(F.lit(1)).alias("items"),
         F.count_if(F.col("title").isNull()).alias("no_title"),
         F.count_if(F.col("star_rating").isNull()).alias("no_rating"),
@@ -240,11 +245,10 @@ def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_stock_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop host: listed items, items in stock, and the units in stock that availability
     texts such as ``In stock (17 available)`` state."""
-    lists = X.catalog_lists(_catalog(spark, data_dir).select("page_id", "url", "html"))
-    items = X.catalog_items(lists.withColumn("page_id", F.struct("page_id", url_host("url").alias("host"))))
+    items = _items_with_host(spark, data_dir)
     text = F.col("availability")
     units = F.regexp_extract(text, r"\((\d+) available\)", 1)
-    return items.groupBy(F.col("page_id.host").alias("host")).agg(
+    return items.groupBy("host").agg(
         F.count(F.lit(1)).alias("items"),
         F.count_if(text.startswith("In stock")).alias("in_stock"),
         F.sum(F.when(units != "", units.cast("long"))).alias("units_available"),
