@@ -25,6 +25,7 @@ def test_merge_twice_changes_nothing(spark, data_root, scratch):
 
 
 def test_rows_outside_the_source_stay_exactly(spark, scratch):
+    # Archive rows made up for the test: repeats, a conflicting version, NULL stations.
     t0 = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
     loaded = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
     schema = "date timestamp, temperature float, humidity float, wind_speed float, station_id long, loaded_at timestamp"

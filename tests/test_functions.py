@@ -25,6 +25,7 @@ def one_column(spark, values, fn):
 
 
 def test_parse_timestamp(spark):
+    # Timestamp texts made up for the test, malformed ones included.
     values = [
         "2024-03-05 06:07:08", " 2024-03-05 06:07:08", "2024-3-5 6:7:8", "2024-03-05 06:07:08.123",
         "2024-03-05 06:07:08 junk", "2026-09-03 07:05:09 +07", "2024-02-30 00:00:00", "2024-03-05 24:00:00",

@@ -15,6 +15,7 @@ CENTRES = [(5.0, 90.0, 40.0), (20.0, 60.0, 20.0), (35.0, 30.0, 5.0)]
 
 
 def planted(spark, n=900, partitions=1):
+    """Three well-separated groups of measures made up for the test."""
     rows = []
     for i in range(n):
         c = CENTRES[i % 3]
