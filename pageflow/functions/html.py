@@ -369,9 +369,10 @@ class TableRows(_Field):
 def extract(html: Column | str, fields: dict[str, _Field]) -> Column:
     """A struct column holding every requested field of each page.
 
-    NULL or empty markup gives NULL texts and empty lists. The UDF is marked
-    non-deterministic so the optimiser never duplicates it when several fields of the
-    struct are used: each page is parsed exactly once.
+    NULL or empty markup gives NULL texts and empty lists, and so does markup the parser
+    cannot read, so one bad page never ends a job. The UDF is marked non-deterministic so
+    the optimiser never duplicates it when several fields of the struct are used: each page
+    is parsed exactly once.
     """
     items = list(fields.items())
     schema = StructType([StructField(name, f.spark_type) for name, f in items])
@@ -379,9 +380,12 @@ def extract(html: Column | str, fields: dict[str, _Field]) -> Column:
     def run(pages: pd.Series) -> pd.DataFrame:
         cols: dict[str, list] = {name: [] for name, _ in items}
         for markup in pages:
-            page = parse_page(markup) if isinstance(markup, str) and markup else None
-            for name, f in items:
-                v = f.value(page)
+            try:
+                page = parse_page(markup) if isinstance(markup, str) and markup else None
+                values = [f.value(page) for _, f in items]
+            except Exception:  # unreadable markup: the page yields no fields
+                values = [f.value(None) for _, f in items]
+            for (name, _), v in zip(items, values):
                 cols[name].append(list(v) if isinstance(v, tuple) else v)
         return pd.DataFrame(cols, columns=[name for name, _ in items])
 
