@@ -15,6 +15,7 @@ from pageflow.functions.urls import url_host
 from pageflow.operators import extract as X
 from pageflow.operators import polls as P
 from pageflow.operators.reshape import fill_missing
+from pageflow.operators.sequence import neighbour_rows, time_bucket
 from pageflow.session import new_run_dir
 from pageflow.sources.csv import csv_scan, csv_sink, text_schema
 from pageflow.sources.jdbc import Database, embedded_database, jdbc_scan, jdbc_sink
@@ -253,3 +254,32 @@ def catalog_stock_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(text.startswith("In stock")).alias("in_stock"),
         F.sum(F.when(units != "", units.cast("long"))).alias("units_available"),
     )
+
+
+def catalog_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price changes of listed items between successive fetches of the same listing URL.
+
+    An item is a title on a listing URL (its first listing on a page when it repeats). For
+    each item, fetches are ordered by fetch time, then page id; every pair of consecutive
+    fetches whose known prices differ gives one row. Consecutive fetches are paired per
+    (URL, title) and day bucket, so a listing fetched very often is still split over tasks.
+    """
+    pages = _catalog(spark, data_dir).select("page_id", "url", "fetched_at", "html")
+    items = X.catalog_items(X.catalog_lists(pages), keys=("page_id", "url", "fetched_at"))
+    per_fetch = (
+        items.where(F.col("title").isNotNull())
+        .groupBy("url", "title", "page_id", "fetched_at")
+        .agg(F.min(F.struct("pos", "price_pounds")).alias("first"))
+        .select("url", "title", "page_id", "fetched_at", F.col("first.price_pounds").alias("price"))
+    )
+    pairs = neighbour_rows(per_fetch, ["url", "title"], ["fetched_at", "page_id"], time_bucket("fetched_at", 86_400))
+    prev, cur = F.col("prev"), F.col("cur")
+    changed = pairs.where(prev["price"].isNotNull() & cur["price"].isNotNull() & (prev["price"] != cur["price"]))
+    return changed.select(
+        "url",
+        "title",
+        prev["fetched_at"].alias("previous_fetched_at"),
+        cur["fetched_at"].alias("fetched_at"),
+        prev["price"].alias("old_price"),
+        cur["price"].alias("new_price"),
+    )

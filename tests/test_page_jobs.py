@@ -147,3 +147,25 @@ def test_approximate_distinct_urls_within_five_percent(spark, d):
     got = {r.day: r.urls for r in P.approx_distinct_urls_per_day(spark, d).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_catalog_price_changes(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    fetches = defaultdict(list)
+    for r in stored(d, "catalog_pages").itertuples():
+        titles, _, prices, _ = N.catalog(r.html)
+        seen = {}
+        for pos, t in enumerate(titles):
+            if t is not None and t not in seen:
+                seen[t] = price(prices[pos]) if pos < len(prices) else None
+        for t, p in seen.items():
+            fetches[(r.url, t)].append((r.fetched_at.to_pydatetime().replace(tzinfo=None), int(r.page_id), p))
+    expected = []
+    for (url, t), seq in fetches.items():
+        seq.sort()
+        for a, b in zip(seq, seq[1:]):
+            if a[2] is not None and b[2] is not None and a[2] != b[2]:
+                expected.append((url, t, a[0], b[0], a[2], b[2]))
+    got = [tuple(r) for r in P.catalog_price_changes(spark, d).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
