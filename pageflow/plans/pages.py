@@ -18,7 +18,7 @@ from pageflow.operators.reshape import fill_missing
 from pageflow.operators.sequence import neighbour_rows, time_bucket
 from pageflow.session import new_run_dir
 from pageflow.sources.csv import csv_scan, csv_sink, text_schema
-from pageflow.sources.jdbc import Database, embedded_database, jdbc_scan, jdbc_sink
+from pageflow.sources.jdbc import Database, embedded_database, jdbc_scan_split, jdbc_sink
 from pageflow.sources.tables import read_table, spread
 
 
@@ -126,7 +126,7 @@ def scrape_and_load_weather(
     db = db or embedded_database("pageflow")
     rows = scraped_observations(_weather_markup(spark, data_dir))
     jdbc_sink(rows, db, table)
-    return jdbc_scan(spark, db, table)
+    return jdbc_scan_split(spark, db, table, "page_id")
 
 
 # ---------------------------------------------------------------- polling statistics
