@@ -169,3 +169,20 @@ def test_catalog_price_changes(spark, data_root, folder):
                 expected.append((url, t, a[0], b[0], a[2], b[2]))
     got = [tuple(r) for r in P.catalog_price_changes(spark, d).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_observation_log_feeds_cleaning_unchanged(spark, d):
+    from pageflow.operators.clean import clean_observations
+
+    lines = P.observation_log_rows(P._weather(spark, d))
+    cleaned = clean_observations(lines)
+    assert cleaned.columns == ["date", "temperature", "humidity", "wind_speed"]
+    kept = cleaned.count()
+    assert 0 < kept <= lines.count()
+    typed = {(r.date, r.temperature) for r in cleaned.collect()}
+    for r in lines.collect():
+        t = measure(r.temperature, "°C")
+        h = measure(r.humidity, "%")
+        w = measure(r.wind_speed, "km/h")
+        if None not in (t, h, w) and not any(math.isnan(v) for v in (t, h, w)):
+            assert any(abs(tt - t) < 1e-4 for dd, tt in typed if dd.strftime("%Y-%m-%d %H:%M:%S") == r.date)
