@@ -101,3 +101,23 @@ def test_urls(spark):
     problems = one_column(spark, normal, url_problem)
     assert problems == [None, None, "unsupported scheme", "empty host", "unsupported scheme", "missing url", None, None]
     assert one_column(spark, ["https://A.Test/x/y", "no-scheme", "http://h.test"], url_host) == ["a.test", "", "h.test"]
+
+
+def test_no_break_space_before_unit_is_opt_in(spark):
+    from pageflow.operators.clean import clean_observations
+
+    # Observation lines made up for the test.
+    raw = spark.createDataFrame(
+        [("2026-09-03 07:05:09", "21 °C", "77%", "5 km/h"), ("2026-09-03 07:05:10", "21 °C", "77 %", "5 km/h")],
+        "date string, temperature string, humidity string, wind_speed string",
+    )
+    assert clean_observations(raw).count() == 0
+    kept = clean_observations(raw, unicode_space=True).collect()
+    assert [(r.temperature, r.humidity) for r in kept] == [(21.0, 77.0), (21.0, 77.0)]
+
+
+def test_fill_missing_keeps_empty_text(spark):
+    from pageflow.operators.reshape import fill_missing
+
+    df = spark.createDataFrame([("", None, "x")], "a string, b string, c string")
+    assert tuple(fill_missing(df, ["a", "b"]).first()) == ("", "N/A", "x")
