@@ -127,7 +127,7 @@ class _Builder(HTMLParser):
         i = len(p.tag)
         seq = self._node(i)
         p.tag.append(tag)
-        p.attrs.append({k: ("" if v is None else v) for k, v in attrs})
+        p.attrs.append({k: ("" if v is None else v) for k, v in attrs} if attrs else {})
         p.seq.append(seq)
         p.end.append(-1)
         p.elem_end.append(-1)
@@ -148,6 +148,9 @@ class _Builder(HTMLParser):
     def handle_endtag(self, tag):
         self._flush()
         p, stack = self.page, self.stack
+        if stack and p.tag[stack[-1]] == tag:
+            self._close(stack.pop())
+            return
         for k in range(len(stack) - 1, -1, -1):
             if p.tag[stack[k]] == tag:
                 break
