@@ -26,8 +26,13 @@ from pageflow.functions.parse import parse_price, rating_to_int
 from pageflow.functions.text import strip_text
 from pageflow.operators.reshape import match_counts, zip_by_position
 
+# Text given to a weather field whose element or table row is absent.
 MISSING = "N/A"
 
+# Table-row labels (matched as case-sensitive substrings of the row's first header cell)
+# that hold the wind speed and the humidity on a current-weather page.
+ROW_LABELS = {"wind_speed": "Wind Speed", "humidity": "Humidity"}
+
 # Current-weather page: temperature element, condition paragraph and the table rows.
 WEATHER_FIELDS = {
     "temperature": FirstText(Sel("div", cls="h2")),
@@ -81,8 +86,10 @@ def weather_texts(x: Column) -> dict[str, Column]:
     return {
         "temperature": strip_text(x["temperature"]),
         "condition": strip_text(x["condition"]),
-        "wind_speed": F.coalesce(strip_text(last_row_value(x["row_labels"], x["row_values"], "Wind Speed")), F.lit(MISSING)),
-        "humidity": F.coalesce(strip_text(last_row_value(x["row_labels"], x["row_values"], "Humidity")), F.lit(MISSING)),
+        **{
+            name: F.coalesce(strip_text(last_row_value(x["row_labels"], x["row_values"], label)), F.lit(MISSING))
+            for name, label in ROW_LABELS.items()
+        },
     }
 
 

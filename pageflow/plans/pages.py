@@ -14,6 +14,7 @@ from pageflow.functions.text import strip_text
 from pageflow.functions.urls import url_host
 from pageflow.operators import extract as X
 from pageflow.operators import polls as P
+from pageflow.operators.clean import UNITS
 from pageflow.operators.reshape import fill_missing
 from pageflow.operators.sequence import neighbour_rows, time_bucket
 from pageflow.session import new_run_dir
@@ -111,9 +112,11 @@ def scraped_observations(pages: DataFrame) -> DataFrame:
         "page_id",
         "station_id",
         F.date_trunc("second", "fetched_at").alias("date"),
-        parse_measure(strip_text(c["temperature"]), "°C").alias("temperature"),
-        parse_measure(strip_text(X.last_row_value(c["row_labels"], c["row_values"], "Humidity")), "%").alias("humidity"),
-        parse_measure(strip_text(X.last_row_value(c["row_labels"], c["row_values"], "Wind Speed")), "km/h").alias("wind_speed"),
+        parse_measure(strip_text(c["temperature"]), UNITS["temperature"]).alias("temperature"),
+        *[
+            parse_measure(strip_text(X.last_row_value(c["row_labels"], c["row_values"], X.ROW_LABELS[name])), UNITS[name]).alias(name)
+            for name in ("humidity", "wind_speed")
+        ],
     )
     return typed.na.drop(how="any", subset=["temperature", "humidity", "wind_speed"])
 
