@@ -107,3 +107,31 @@ def forecast(clean: DataFrame, horizon_hours: int = 24) -> DataFrame:
         pred.alias("temperature"),
         F.col("hours").alias("history_hours"),
     )
+
+
+def backtest(clean: DataFrame, holdout_hours: int = 24, min_train_hours: int = MIN_HOURS_FOR_SHAPE) -> DataFrame:
+    """Held-out accuracy per station: fit on all but the last ``holdout_hours`` hours of
+    history, forecast those hours, and compare the mean absolute error with two naive
+    forecasts (the last training hour's value, and the training mean).
+
+    Stations with fewer than ``min_train_hours`` training hours or no held-out hour are left
+    out. Everything is per-station aggregation and joins on one row per station.
+    """
+    hourly = hourly_means(clean)
+    cut = hourly.groupBy("station_id").agg((F.max("hour") - F.lit(holdout_hours)).alias("cut"))
+    x = hourly.join(cut, "station_id")
+    train = x.where(F.col("hour") <= F.col("cut")).select("station_id", "hour", "y")
+    test = x.where(F.col("hour") > F.col("cut")).select("station_id", "hour", "y")
+    model = fit(train).where(F.col("hours") >= min_train_hours)
+    naive = train.groupBy("station_id").agg(
+        F.max_by("y", "hour").alias("last_value"), F.avg("y").alias("train_mean")
+    )
+    f = _features(F.col("hour"), F.col("first_hour"))
+    pred = sum((F.col(f"b_{a}") * f[a] for a in _NAMES), F.lit(0.0))
+    scored = test.join(model, "station_id").join(naive, "station_id")
+    return scored.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("test_hours"),
+        F.avg(F.abs(pred - F.col("y"))).alias("mae_forecast"),
+        F.avg(F.abs(F.col("last_value") - F.col("y"))).alias("mae_last_value"),
+        F.avg(F.abs(F.col("train_mean") - F.col("y"))).alias("mae_train_mean"),
+    )

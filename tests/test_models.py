@@ -88,3 +88,20 @@ def test_forecast_beats_mean_on_held_out_hours(spark):
     assert len(fc) == 24
     assert max(err) < 0.2
     assert sum(err) < 0.1 * sum(base_err)
+
+
+def test_backtest_scores_the_forecast_against_naive_ones(spark):
+    base = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for sid, amp in ((1, 6.0), (2, 3.0)):
+        for h in range(24 * 8):
+            temp = 20 + amp * math.sin(2 * math.pi * (h % 24) / 24)
+            rows.append((base + dt.timedelta(hours=h, minutes=5), float(temp), sid))
+    rows.append((base, 15.0, 3))  # a station with one reading: left out
+    df = spark.createDataFrame(rows, "date timestamp, temperature float, station_id long")
+    got = {r.station_id: r for r in FC.backtest(df).collect()}
+    assert set(got) == {1, 2}
+    for r in got.values():
+        assert r.test_hours == 24
+        assert r.mae_forecast < 0.05
+        assert r.mae_forecast < r.mae_last_value and r.mae_forecast < r.mae_train_mean
