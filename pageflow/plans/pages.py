@@ -20,7 +20,7 @@ from pageflow.operators.sequence import neighbour_rows, time_bucket
 from pageflow.session import new_run_dir
 from pageflow.sources.csv import csv_scan, csv_sink, text_schema
 from pageflow.sources.jdbc import Database, embedded_database, jdbc_scan_split, jdbc_sink
-from pageflow.sources.tables import read_table, spread
+from pageflow.sources.tables import PAGE_WORK, read_table, spread
 
 
 def _weather(spark, data_dir):
@@ -29,12 +29,12 @@ def _weather(spark, data_dir):
 
 def _weather_markup(spark, data_dir):
     """Weather pages about to be parsed, spread over all cores."""
-    return spread(_weather(spark, data_dir))
+    return spread(_weather(spark, data_dir), PAGE_WORK)
 
 
 def _catalog(spark, data_dir):
     """Listing pages (always parsed), spread over all cores."""
-    return spread(read_table(spark, data_dir, "catalog_pages"))
+    return spread(read_table(spark, data_dir, "catalog_pages"), PAGE_WORK)
 
 
 # ---------------------------------------------------------------- weather page contents
@@ -79,7 +79,7 @@ def observation_log_rows(pages: DataFrame, max_polls: int = 10) -> DataFrame:
     bodies are not shuffled; if it is not small, both sides are shuffled by page id.
     """
     kept = P.polls_until_failure(pages, max_polls)
-    bodies = spread(pages.select("page_id", "html")).join(
+    bodies = spread(pages.select("page_id", "html"), PAGE_WORK).join(
         kept.select("page_id", "url", "fetched_at", "poll_no"), "page_id"
     )
     x = X.with_fields(bodies, X.WEATHER_FIELDS)
@@ -243,7 +243,7 @@ def first_items_per_page(spark: SparkSession, data_dir: str, n: int = 5) -> Data
 
 def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, first heading, first paragraph and first link of every stored page."""
-    return X.page_summary(spread(read_table(spark, data_dir, "site_pages")))
+    return X.page_summary(spread(read_table(spark, data_dir, "site_pages"), PAGE_WORK))
 
 
 def catalog_stock_by_host(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,26 +28,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work (text parsing, page extraction) at least one task per core.
+# Share of the cluster's cores below which a scan is spread before per-row work. Parsing
+# a page costs milliseconds per row, far more than shuffling it, so pages are spread
+# whenever the scan leaves cores idle; typing text costs about as much as shuffling it, so
+# text is spread only when the scan would use a small fraction of the cores.
+PAGE_WORK = 1.0
+TEXT_WORK = 0.25
+
+
+def spread(df: DataFrame, min_share: float = TEXT_WORK) -> DataFrame:
+    """Give CPU-heavy row work enough tasks when the scan yields too few.
 
     A scan yields one task per file split or row group, so a small table stored as a single
-    row group is read by one task. When the scan has fewer partitions than the cluster's
-    default parallelism, the rows are spread round-robin first; a large input already has
-    more splits than cores and is left untouched, so no shuffle is added at scale.
+    row group is read by one task. When the scan has fewer partitions than ``min_share``
+    times the cluster's default parallelism, the rows are spread round-robin over all cores
+    first; otherwise the scan is left as it is, so large inputs (with many splits) are
+    never shuffled for this.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         parts = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (Spark Connect) keep the scan's split
         return df
-    return df.repartition(cores) if parts < cores else df
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
-    """``read_table`` (optionally pruned to ``columns``) followed by ``spread``."""
-    df = read_table(spark, data_dir, name)
-    return spread(df.select(*columns) if columns else df)
+    return df.repartition(cores) if parts < max(1, cores * min_share) else df
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
