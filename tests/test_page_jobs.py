@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
+import pandas as pd
 import pytest
 
 import naive_html as N
@@ -186,3 +187,41 @@ def test_observation_log_feeds_cleaning_unchanged(spark, d):
         w = measure(r.wind_speed, "km/h")
         if None not in (t, h, w) and not any(math.isnan(v) for v in (t, h, w)):
             assert any(abs(tt - t) < 1e-4 for dd, tt in typed if dd.strftime("%Y-%m-%d %H:%M:%S") == r.date)
+
+
+def test_bounded_polling_run_on_built_rows(spark):
+    import datetime as dt
+
+    from pageflow.operators.polls import polls_until_failure
+
+    t0 = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    s = dt.timedelta(seconds=1)
+    # Polls made up for the test.
+    rows = [
+        ("u1", 1, t0, 200), ("u1", 2, t0 + s, 200), ("u1", 3, t0 + 2 * s, 503), ("u1", 4, t0 + 3 * s, 200),
+        ("u2", 5, t0, 204), ("u2", 6, t0 + s, 200),
+        ("u3", 7, t0, None), ("u3", 8, t0 + s, 200),
+        ("u4", 10, t0, 200), ("u4", 9, t0, 200),
+    ] + [("u5", 100 + i, t0 + i * s, 200) for i in range(12)]
+    polls = spark.createDataFrame(rows, "url string, page_id long, fetched_at timestamp, status int")
+    got = sorted((r.url, r.poll_no, r.page_id) for r in polls_until_failure(polls).collect())
+    assert [g for g in got if g[0] == "u1"] == [("u1", 1, 1), ("u1", 2, 2)]
+    assert not [g for g in got if g[0] in ("u2", "u3")]
+    assert [g for g in got if g[0] == "u4"] == [("u4", 1, 9), ("u4", 2, 10)]
+    assert [g[1] for g in got if g[0] == "u5"] == list(range(1, 11))
+
+
+def test_observation_log_matches_tree_reading(spark, d):
+    pages = stored(d, "weather_pages")
+    expected = []
+    for url, grp in pages.groupby("url"):
+        seq = sorted(grp.itertuples(), key=lambda r: (r.fetched_at, r.page_id))
+        for n, r in enumerate(seq[:10], start=1):
+            if pd.isna(r.status) or r.status != 200:
+                break
+            w = N.weather(r.html)
+            when = r.fetched_at.tz_convert("UTC").strftime("%Y-%m-%d %H:%M:%S")
+            temp = "N/A" if w["temperature"] is None else w["temperature"]
+            expected.append((url, n, when, temp, w["humidity"], w["wind_speed"]))
+    got = [tuple(r) for r in P.observation_log_rows(P._weather(spark, d)).collect()]
+    assert sorted(got) == sorted(expected)
