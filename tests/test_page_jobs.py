@@ -225,3 +225,16 @@ def test_observation_log_matches_tree_reading(spark, d):
             expected.append((url, n, when, temp, w["humidity"], w["wind_speed"]))
     got = [tuple(r) for r in P.observation_log_rows(P._weather(spark, d)).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_stream_observation_lines_match_tree_reading(spark, d):
+    from pageflow.streaming.jobs import observation_lines
+
+    expected = []
+    for r in ok_pages(d).itertuples():
+        w = N.weather(r.html)
+        when = r.fetched_at.tz_convert("UTC").strftime("%Y-%m-%d %H:%M:%S")
+        temp = "N/A" if w["temperature"] is None else w["temperature"]
+        expected.append((int(r.page_id), r.url, when, temp, w["humidity"], w["wind_speed"]))
+    got = [tuple(r) for r in observation_lines(P._weather(spark, d)).collect()]
+    assert sorted(got) == sorted(expected)
