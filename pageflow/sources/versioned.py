@@ -2,9 +2,9 @@
 
 Each version is a complete Parquet dataset in its own folder. A commit log of small files
 ``_log/<sequence>`` names the data folder of each version; the highest sequence number is
-the current version. A new version becomes visible only when its log entry is created
-(after its data is fully written), and log entries are created with "fail if exists", so
-a failed or concurrent write never changes what readers see. Old versions are left in place
+the current version. A new version becomes visible only when its log entry appears
+(after its data is fully written); entries are renamed into place and never overwritten,
+so a failed or concurrent write never changes what readers see. Old versions are left in place
 for readers still using them; removing them is a retention decision for the table owner.
 """
 
@@ -46,13 +46,20 @@ class VersionedTable:
             stream.close()
 
     def _append_log(self, data_path: str) -> None:
+        """Publish ``data_path`` as the next version: the entry is written under a temporary
+        name and renamed into place, so readers never see a half-written entry and a
+        concurrent commit of the same sequence number fails instead of overwriting."""
         entries = self._entries()
         nxt = (entries[-1] + 1) if entries else 0
-        out = self._fs.create(self._Path(f"{self.root}/_log/{nxt:020d}"), False)
+        tmp = self._Path(f"{self.root}/_log/.pending-{uuid.uuid4().hex}")
+        out = self._fs.create(tmp, False)
         try:
             out.write(bytearray(data_path.encode("utf-8")))
         finally:
             out.close()
+        if not self._fs.rename(tmp, self._Path(f"{self.root}/_log/{nxt:020d}")):
+            self._fs.delete(tmp, False)
+            raise RuntimeError(f"another commit to {self.root} won version {nxt}")
 
     def exists(self) -> bool:
         return self.current_path() is not None

@@ -69,3 +69,15 @@ def test_failed_replace_keeps_current_version(spark, scratch):
     assert rows(table.read()) == before
     table.replace(spark.range(4))
     assert len(rows(table.read())) == 4
+
+
+def test_losing_a_concurrent_commit_raises_and_keeps_the_winner(spark, scratch):
+    root = f"{scratch}/versioned-race"
+    a, b = VersionedTable(spark, root), VersionedTable(spark, root)
+    a.replace(spark.range(2))
+    b_entries = b._entries()
+    a.replace(spark.range(3))
+    b._entries = lambda: b_entries  # b still believes version 1 is free
+    with pytest.raises(Exception):
+        b.replace(spark.range(5))
+    assert len(rows(a.read())) == 3
