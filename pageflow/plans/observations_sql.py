@@ -172,3 +172,17 @@ LEFT JOIN (SELECT station_id, count(*) AS readings, max(date) AS last_reading_at
            FROM ({CLEAN_OBSERVATIONS_SQL}) WHERE station_id IS NOT NULL GROUP BY station_id) r
   ON r.station_id = s.station_id
 """
+
+# Hourly per-station statistics over all cleaned rows (repeats counted).
+STREAM_HOURLY_STATION_STATS_SQL = f"""
+SELECT station_id, to_timestamp(floor(epoch(date) / 3600) * 3600) AS window_start,
+  to_timestamp(floor(epoch(date) / 3600) * 3600 + 3600) AS window_end,
+  count(*) AS readings, avg(temperature) AS avg_temperature, max(wind_speed) AS max_wind_speed
+FROM ({CLEAN_OBSERVATIONS_SQL}) WHERE station_id IS NOT NULL
+GROUP BY station_id, floor(epoch(date) / 3600)
+"""
+
+# Cleaned rows with their UTC day, as the day-partitioned table holds them.
+BACKFILL_WEATHER_BY_DAY_SQL = f"""
+SELECT *, CAST(timezone('UTC', date) AS DATE) AS day FROM ({CLEAN_OBSERVATIONS_SQL})
+"""

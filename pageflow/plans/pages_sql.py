@@ -42,3 +42,10 @@ SELECT s.station_id, s.page_url, (SELECT count(*) FROM weather_pages w WHERE w.s
 FROM stations s
 WHERE NOT EXISTS (SELECT 1 FROM weather_pages w WHERE w.station_id = s.station_id AND w.status = 200)
 """
+
+# Polls, failed polls and the latest failure per URL.
+STREAM_POLL_FAILURES_SQL = """
+SELECT url, count(*) AS polls, count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failures,
+  max(fetched_at) FILTER (WHERE status IS NULL OR status <> 200) AS last_failure_at
+FROM weather_pages GROUP BY url
+"""
