@@ -3,6 +3,7 @@ which holds the single Python stage that reads page markup."""
 
 from pageflow.functions.parse import (
     epoch_seconds,
+    format_timestamp,
     parse_decimal,
     parse_float,
     parse_measure,
@@ -20,6 +21,7 @@ from pageflow.functions.urls import normalize_url, url_host, url_problem
 __all__ = [
     "ascii_trim",
     "epoch_seconds",
+    "format_timestamp",
     "normalize_url",
     "parse_decimal",
     "parse_float",

@@ -116,3 +116,8 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end`` (floor of the microsecond difference)."""
     diff = F.unix_micros(_c(end)) - F.unix_micros(_c(start))
     return F.floor(diff / F.lit(1_000_000)).cast("long")
+
+
+def format_timestamp(col: Column | str) -> Column:
+    """A capture time as ``yyyy-MM-dd HH:mm:ss`` text in UTC (see ``utc_text``)."""
+    return utc_text(col)
