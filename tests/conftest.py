@@ -21,9 +21,18 @@ def sf01(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+def data_folder(data_root, name):
+    """A data folder next to the scale-factor folders; skips the test when it is absent
+    (the folder of tables with nulls, repeated rows and repeated keys is optional)."""
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder in the test data")
+    return path
+
+
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return os.path.join(data_root, "odd")
+    return data_folder(data_root, "odd")
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pageflow.operators.merge import upsert
 from pageflow.plans import archive
 from pageflow.sources.versioned import VersionedTable
+from conftest import data_folder
 
 
 def rows(df):
@@ -16,7 +17,7 @@ def rows(df):
 
 
 def test_merge_twice_changes_nothing(spark, data_root, scratch):
-    d = os.path.join(data_root, "odd")
+    d = data_folder(data_root, "odd")
     root = f"{scratch}/archive-twice"
     first = rows(archive.upsert_weather_archive(spark, d, table_root=root))
     table = VersionedTable(spark, root)

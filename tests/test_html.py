@@ -21,6 +21,7 @@ from pageflow.functions.html import (
 )
 from pageflow.plans import pages as P
 from pageflow.sources.tables import read_table
+from conftest import data_folder
 
 
 def first_text(html, sel):
@@ -88,7 +89,7 @@ def _stored(data_dir, table):
 
 
 def _folders(data_root):
-    return [os.path.join(data_root, d) for d in ("sf0.01", "odd")]
+    return [os.path.join(data_root, d) for d in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_root, d))]
 
 
 def test_current_conditions_match_tree_reading(spark, data_root):
@@ -151,7 +152,7 @@ def test_match_counts_and_misalignment(spark, data_root):
 
 
 def test_observation_log_round_trips_through_csv(spark, data_root, scratch):
-    d = os.path.join(data_root, "odd")
+    d = data_folder(data_root, "odd")
     pages = read_table(spark, d, "weather_pages")
     expected = sorted((tuple(r) for r in P.observation_log_rows(pages).collect()), key=repr)
     got = sorted((tuple(r) for r in P.observation_log(spark, d, out_dir=f"{scratch}/obslog").collect()), key=repr)

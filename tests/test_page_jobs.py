@@ -14,6 +14,7 @@ import naive_html as N
 from pageflow.plans import observations as OBS
 from pageflow.plans import observations_sql as SQL
 from pageflow.plans import pages as P
+from conftest import data_folder
 
 RATINGS = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}
 ASCII_WS = "\t\n\x0b\x0c\r "
@@ -152,7 +153,7 @@ def test_approximate_distinct_urls_within_five_percent(spark, d):
 
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_catalog_price_changes(spark, data_root, folder):
-    d = os.path.join(data_root, folder)
+    d = data_folder(data_root, folder)
     fetches = defaultdict(list)
     for r in stored(d, "catalog_pages").itertuples():
         titles, _, prices, _ = N.catalog(r.html)
