@@ -78,3 +78,15 @@ def test_zip_counts_first_n_and_preview(spark):
     assert first_n_per_page(zip_by_position(df, ["xs", "ns"]), 2).count() == 3
     top = preview(zip_by_position(df, ["xs", "ns"]), 2, [F.col("pos").desc(), "page_id"]).collect()
     assert [(r.page_id, r.pos) for r in top] == [(1, 2), (1, 1)]
+
+
+def test_broadcast_only_behind_the_size_check(spark):
+    from pageflow.operators.joins import broadcast_if_small
+
+    dim = spark.range(10)
+    assert broadcast_if_small(dim, max_rows=5) is dim
+    hinted = broadcast_if_small(dim, max_rows=100)
+    assert hinted is not dim
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    plan = big.join(hinted.withColumnRenamed("id", "k"), "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
