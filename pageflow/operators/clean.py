@@ -40,25 +40,32 @@ def typed_fields(unicode_space: bool = False) -> dict[str, Column]:
     return out
 
 
+def with_parsed(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Replace (or add) the columns ``exprs`` names, computing them once per row.
+
+    The values come out of a one-element ``inline`` generator. A later filter on them then
+    stays above the generator instead of being pushed below it with the parsing expressions
+    copied into its condition. Filters on the other columns still reach the scan.
+    """
+    others = [c for c in df.columns if c not in exprs]
+    packed = F.struct(*[v.alias(k) for k, v in exprs.items()])
+    out = df.select(*others, F.inline(F.array(packed)))
+    return out.select(*df.columns, *[k for k in exprs if k not in df.columns])
+
+
 def type_observations(raw: DataFrame, unicode_space: bool = False) -> DataFrame:
     """Replace the four text fields with typed values, in place, keeping every row.
 
-    The typed values are produced by a one-element ``inline`` generator. A filter on them
-    (such as the completeness test) then stays above the generator instead of being pushed
-    below it with the parsing expressions copied into its condition, so each field is
-    parsed once per row. Filters on the pass-through columns still reach the scan.
+    Each field is parsed once per row, even under a later completeness filter (see
+    ``with_parsed``).
     """
-    typed = typed_fields(unicode_space)
-    others = [c for c in raw.columns if c not in typed]
-    packed = F.struct(*[v.alias(k) for k, v in typed.items()])
-    return raw.select(*others, F.inline(F.array(packed))).select(*raw.columns)
+    return with_parsed(raw, typed_fields(unicode_space))
 
 
 def with_typed(raw: DataFrame, prefix: str = "t_") -> DataFrame:
     """Keep the raw text fields and add their typed values as ``<prefix><field>`` columns,
     each parsed once per row (see ``type_observations``)."""
-    packed = F.struct(*[v.alias(prefix + k) for k, v in typed_fields().items()])
-    return raw.select(*raw.columns, F.inline(F.array(packed)))
+    return with_parsed(raw, {prefix + k: v for k, v in typed_fields().items()})
 
 
 def is_complete(cols=FIELDS) -> Column:

@@ -119,7 +119,7 @@ def late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The filter runs before the de-duplication, so only late lines are shuffled.
     """
-    raw = _raw(spark, data_dir).withColumn("date", parse_timestamp("date"))
+    raw = C.with_parsed(_raw(spark, data_dir), {"date": parse_timestamp("date")})
     late = raw.where(
         F.col("date").isNotNull()
         & ((F.unix_micros("ingested_at") - F.unix_micros("date")) > F.lit(86_400 * 1_000_000))
