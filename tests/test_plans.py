@@ -52,3 +52,8 @@ def test_listing_and_summary_have_one_python_stage_and_no_key_shuffle(spark, d):
         p = plan(df)
         assert p.count("ArrowEvalPython") == 1
         assert all("RoundRobinPartitioning" in line for line in p.splitlines() if "Exchange" in line)
+
+
+def test_late_lines_parse_the_date_once(spark, d):
+    p = plan(OBS.late_observations(spark, d))
+    assert p.count("regexp_extract(date") == 1
