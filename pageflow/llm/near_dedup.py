@@ -5,8 +5,9 @@
 2. Equal shingle sets count as one. In every band bucket each set is compared with the bucket's
    smallest member; links are confirmed on the full sets.
 3. Components of these links are found by large-star and small-star steps. Buckets whose members
-   already hang together need no more work. In the others, all pairs of different components
-   are compared, so no link that a band shows is lost, however large the bucket.
+   already hang together need no more work. In the others, all members of different components
+   are compared, so no link that a band shows is lost. Large buckets are compared block by block,
+   in tasks that give out links only, never pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ MINIMA = BANDS * BAND_MINIMA
 #: Of 128 one-bit minima, two sets of similarity 0.75 differ in 16 on average; a difference of
 #: more than 37 is over five standard deviations away.
 MOST_DIFFERENT_BITS = 37
+#: Buckets up to this size are compared as pairs of rows, larger ones in blocks of so many sets.
+SMALL_BUCKET = 32
+BLOCK_SETS = 1024
 
 _FACTORS = np.random.default_rng(23).integers(0, 2**63, (2, MINIMA), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WEIGHTS = np.random.default_rng(29).integers(0, 2**63, BAND_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,6 +121,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return compared.filter(100 * F.col("shared") >= SIMILAR_PERCENT * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
+def _links_in_block(table: pa.Table) -> pa.Table:
+    """Links between sets of different components: for each set, one to every other component."""
+    lists = table.column("shingles").combine_chunks()
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    ids, components = table.column("set_id").to_numpy(), table.column("component").to_numpy()
+    owners, n = np.repeat(np.arange(len(ids)), sizes), len(ids)
+    codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+    holders = owners[np.argsort(codes, kind="stable")]  # the sets that hold each shingle, one after the other
+    counts = np.bincount(codes)
+    starts, bounds, found = np.cumsum(counts) - counts, np.cumsum(sizes) - sizes, []
+    for i in range(n):
+        own = codes[bounds[i] : bounds[i] + sizes[i]]
+        each = counts[own]
+        at = np.repeat(starts[own] - (np.cumsum(each) - each), each) + np.arange(each.sum())
+        shared = np.bincount(holders[at], minlength=n)
+        similar = 100 * shared >= SIMILAR_PERCENT * (sizes[i] + sizes - shared)
+        linked = np.flatnonzero(similar & (components > components[i]))
+        linked = linked[np.unique(components[linked], return_index=True)[1]]
+        found.append((np.full(len(linked), ids[i]), ids[linked]))
+    a, b = (np.concatenate(x) for x in zip(*found))
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare all members of each bucket: any two of its blocks meet in a task of their own."""
+    blocks = F.ceil(F.col("members") / BLOCK_SETS).cast("int")
+    own, other = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"), F.col("other")
+    placed = members.select("band", "set_id", "component", blocks.alias("blocks")).withColumn("own", own)
+    meeting = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    keys = [F.col("band"), F.least("own", other).alias("low"), F.greatest("own", other).alias("high")]
+    rows = meeting.select(*keys, "set_id", "component").join(sets, "set_id")
+    return rows.groupBy("band", "low", "high").applyInArrow(_links_in_block, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -175,9 +213,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = members.join(found, members["set_id"] == found["node"], "left").select(
         "band", "set_id", "hub", "bits_a", "bits_b", F.coalesce("component", "set_id").alias("component")
     )
-    mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    placed = cut_lineage(placed.join(mixed.select("band"), "band"))
-    one, other = placed.alias("one"), placed.alias("other")
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")
+    )
+    placed = cut_lineage(placed.join(mixed.filter("x != y").select("band", "members"), "band"))
+    small = placed.filter(F.col("members") <= SMALL_BUCKET)
+    one, other = small.alias("one"), small.alias("other")
     rest = (
         one.join(
             other,
@@ -189,7 +230,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select(F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b"))
         .distinct()
     )
-    found = connected_components(links.union(_confirmed(rest, sets)), "a", "b")
+    large = _links_in_blocks(placed.filter(F.col("members") > SMALL_BUCKET), sets)
+    more = cut_lineage(_confirmed(rest, sets).union(large))
+    found = connected_components(links.union(more), "a", "b")
 
     labels = (
         signed.filter("set_id is not null")
