@@ -122,10 +122,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _links_in_block(table: pa.Table) -> pa.Table:
-    """Links between sets of different components: for each set, one to every other component."""
+    """Links between sets of different components, no more than it takes to join these."""
     lists = table.column("shingles").combine_chunks()
     sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    ids, components = table.column("set_id").to_numpy(), table.column("component").to_numpy()
+    ids, groups = table.column("set_id").to_numpy(), table.column("component").to_numpy().copy()
     owners, n = np.repeat(np.arange(len(ids)), sizes), len(ids)
     codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
     holders = owners[np.argsort(codes, kind="stable")]  # the sets that hold each shingle, one after the other
@@ -137,8 +137,10 @@ def _links_in_block(table: pa.Table) -> pa.Table:
         at = np.repeat(starts[own] - (np.cumsum(each) - each), each) + np.arange(each.sum())
         shared = np.bincount(holders[at], minlength=n)
         similar = 100 * shared >= SIMILAR_PERCENT * (sizes[i] + sizes - shared)
-        linked = np.flatnonzero(similar & (components > components[i]))
-        linked = linked[np.unique(components[linked], return_index=True)[1]]
+        linked = np.flatnonzero(similar & (groups != groups[i]))
+        joined, first = np.unique(groups[linked], return_index=True)
+        linked = linked[first]
+        groups[np.isin(groups, joined)] = groups[i]
         found.append((np.full(len(linked), ids[i]), ids[linked]))
     a, b = (np.concatenate(x) for x in zip(*found))
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
