@@ -15,6 +15,8 @@ from collections.abc import Iterable, Sequence
 #: States and fitting pairs kept before their tables are begun anew.
 MOST_STATES = 150_000
 MOST_PAIRS = 1_000_000
+#: Symbols whose way back is kept, at least.
+WINDOW = 64
 UNKNOWN = -1
 
 
@@ -49,6 +51,8 @@ class MergeTransducer:
                 at = self.tree[at][symbol]
             self.ends[at] = i
         self.fitting: dict = {}
+        self.before: Sequence = ()
+        self.trail: list[tuple[int, list]] = []
         self._begin()
 
     def _begin(self) -> None:
@@ -124,11 +128,22 @@ class MergeTransducer:
         """The tokens of ``text`` by their place in the vocabulary, ``UNKNOWN`` for other symbols.
 
         The tokens that end at each place point back to one another. As soon as no token is open
-        across a place, all ways on lead through it, and what lies before is settled.
+        across a place, all ways on lead through it, and what lies before is settled; it is given
+        out once ``WINDOW`` symbols have gathered. What the text begins with in common with the
+        text before isn't read again, so texts are best encoded in order.
         """
-        tree, ends, fitting = self.tree, self.ends, self.fitting
-        out, last, still = [], [], [(0, UNKNOWN)]
-        for symbol in text:
+        tree, ends, fitting, trail = self.tree, self.ends, self.fitting, self.trail
+        shared = 0
+        for a, b in zip(text, self.before):
+            if a != b:
+                break
+            shared += 1
+        shared = min(shared, len(trail))
+        del trail[shared:]
+        self.before = text
+        out, last = [], [token for token, _ in trail]
+        still = trail[-1][1] if trail else [(0, UNKNOWN)]
+        for symbol in text[shared:]:
             token, going = UNKNOWN, []
             for at, previous in still:
                 after = tree[at].get(symbol)
@@ -143,11 +158,15 @@ class MergeTransducer:
                 if tree[after]:
                     going.append((after, previous))
             last.append(token)
-            if token == UNKNOWN or not going:
+            if token == UNKNOWN:
                 going = []
-                self._settle(last, out)
+            settled = not going
             going.append((0, token))
             still = going
+            if not out and len(last) <= WINDOW:
+                trail.append((token, still))
+            elif settled:
+                self._settle(last, out)
         self._settle(last, out)
         return out
 

@@ -76,8 +76,11 @@ class SubwordCodec:
         if SPACE * 2 in word:
             found = [(self.ids.get(piece), piece) for piece in _merged(list(word), self.ranks)]
         else:
+            tokens = self.transducer.encode(word)
+            if UNKNOWN not in tokens:
+                return [self.place_ids[token] for token in tokens]
             found, at = [], 0
-            for token in self.transducer.encode(word):
+            for token in tokens:
                 piece = word[at] if token == UNKNOWN else self.transducer.tokens[token]
                 found.append((None if token == UNKNOWN else self.place_ids[token], piece))
                 at += len(piece)
@@ -96,13 +99,14 @@ class SubwordCodec:
         keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
         if len(self.known) > MOST_WORDS:
             self.known.clear()
-        words = []
+        new = []
         for key, at in zip(keys.tolist(), first.tolist()):
-            ids = self.known.get(key)
-            if ids is None:
-                word = (" " * bool(begins[at]) + data[cuts[at] : cuts[at + 1]].tobytes().decode()).replace(" ", SPACE)
-                ids = self.known[key] = np.array(self._ids(word), dtype=np.int32)
-            words.append(ids)
+            if key not in self.known:
+                word = " " * bool(begins[at]) + data[cuts[at] : cuts[at + 1]].tobytes().decode()
+                new.append((word.replace(" ", SPACE), key))
+        for word, key in sorted(new):  # in order, so that common beginnings are read once
+            self.known[key] = np.array(self._ids(word), dtype=np.int32)
+        words = [self.known[key] for key in keys.tolist()]
         return _gather(words, place, rows)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
