@@ -117,27 +117,28 @@ def as_text(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda v: F.when(v == EMPTY, "----").otherwise(F.lpad(F.hex(v), 4, "0"))), "")
 
 
-def neighbours(ids: DataFrame) -> DataFrame:
-    """(doc_id, previous): the next smaller id of each different id; the largest for the smallest.
+def neighbours(rows: DataFrame) -> DataFrame:
+    """(doc_id, previous, needed) for each different id: the next smaller id (the largest for the
+    smallest), and a quarter of the characters of that id's text.
 
     Ids are sorted in ranges. Only the last id of each range is looked at across ranges.
     """
-    ranged = ids.select("doc_id").distinct().repartitionByRange("doc_id").withColumn("_range", F.spark_partition_id())
-    ranged = cut_lineage(ranged)
-    last = ranged.groupBy("_range").agg(F.max("doc_id").alias("_last"))
+    needed = F.max(F.floor(F.length("text") / 4)).cast("int").alias("needed")
+    ids = rows.groupBy("doc_id").agg(needed).repartitionByRange("doc_id")
+    ranged = cut_lineage(ids.withColumn("own", F.struct("doc_id", "needed")).withColumn("range", F.spark_partition_id()))
     # One row for each range: few, whatever the number of ids.
-    row = F.collect_list(F.struct("_range", "_last"))
-    lasts = last.agg(F.array_sort(row).alias("_lasts"))
-    before = F.transform(
-        "_lasts", lambda x, i: F.struct(x["_range"].alias("_range"), F.element_at("_lasts", F.when(i == 0, -1).otherwise(i)).getField("_last").alias("_before"))
-    )
-    before = lasts.select(F.inline(before))
-    within = F.lag("doc_id").over(Window.partitionBy("_range").orderBy("doc_id"))
-    return (
-        ranged.withColumn("_within", within)
-        .join(F.broadcast(before), "_range")
-        .select("doc_id", F.coalesce("_within", "_before").alias("previous"))
-    )
+    last = ranged.groupBy("range").agg(F.max("own").alias("last"))
+    lasts = last.agg(F.array_sort(F.collect_list(F.struct("range", "last"))).alias("lasts"))
+
+    def before(x: Column, i: Column) -> Column:
+        earlier = F.element_at("lasts", F.when(i == 0, -1).otherwise(i))
+        return F.struct(x["range"].alias("range"), earlier["last"].alias("across"))
+
+    across = lasts.select(F.inline(F.transform("lasts", before)))
+    within = F.lag("own").over(Window.partitionBy("range").orderBy("doc_id"))
+    found = ranged.withColumn("within", within).join(F.broadcast(across), "range")
+    previous = F.coalesce("within", "across")
+    return found.select("doc_id", previous["doc_id"].alias("previous"), previous["needed"].alias("needed"))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -153,15 +154,18 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     is repeated, each row is compared with the next id's smallest text. Rows with a null doc_id
     are compared with an empty text. Other columns are ignored.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_fingerprint(rows, "text", "_own")
-    known = docs.select("doc_id").filter("doc_id is not null")
-    following = rows.join(neighbours(known), "doc_id")
+    all_rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    known = all_rows.filter("doc_id is not null")
+    rows = with_fingerprint(known, "text", "_own")
+    # Both joins need the rows by doc_id, so texts move once; of the next text, only the part in use moves again.
+    start = F.substring("text", F.lit(1), F.col("needed")).alias("_following")
+    following = rows.join(neighbours(known), "doc_id").select(F.col("previous").alias("doc_id"), start, F.col("_own").alias("_next"))
     if known.groupBy("doc_id").count().filter("count > 1").limit(1).count():
-        following = following.groupBy("previous").agg(F.min(F.struct("text", "_own")).alias("_s")).select("previous", "_s.*")
+        following = following.groupBy("doc_id").agg(F.min(F.struct("_following", "_next")).alias("_s")).select("doc_id", "_s.*")
+    both = rows.join(following, "doc_id", "left")
+    alone = with_fingerprint(all_rows.filter("doc_id is null"), "text", "_own")
+    both = both.unionByName(alone, allowMissingColumns=True).withColumn("_following", F.coalesce("_following", F.lit("")))
     quarter = F.floor(F.length("text") / 4).cast("int")
-    following = following.select(F.col("previous").alias("doc_id"), F.col("text").alias("_following"), F.col("_own").alias("_next"))
-    both = rows.join(following, "doc_id", "left").withColumn("_following", F.coalesce("_following", F.lit("")))
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - quarter), F.substring("_following", F.lit(1), quarter))
     both = both.select("doc_id", F.length("text").cast("long").alias("n_chars"), "_own", "_next", edited.alias("_edited_text"))
     both = with_fingerprint(both, "_edited_text", "_edited")
