@@ -39,7 +39,7 @@ VOID_TAGS = frozenset(
     "basefont bgsound command frame image isindex nextid spacer".split()
 )
 # Tags whose text is not part of an enclosing element's text.
-HIDDEN_TEXT_TAGS = frozenset({"script", "style", "template"})
+HIDDEN_TEXT_TAGS = frozenset({"script", "style"})
 # Tags inside which white-space-only text is kept as written.
 WHITESPACE_TAGS = frozenset({"pre", "textarea"})
 ASCII_WHITESPACE = " \n\t\f\r"
@@ -175,6 +175,16 @@ class _Builder(HTMLParser):
 
     handle_comment = handle_decl = handle_pi = unknown_decl = _other
 
+    def parse_marked_section(self, i, report=1):
+        """Reads an unknown ``<![...>`` section as a comment, as browsers do, and goes on after it."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            if end >= 0:
+                self.handle_comment(self.rawdata[i + 3 : end])
+            return end + 1 if end >= 0 else -1
+
     def finish(self) -> Page:
         self.close()
         self._flush()

@@ -24,10 +24,10 @@ def strip_text(col: Column | str) -> Column:
     Spark's ``trim`` only removes the ASCII space, so this uses an anchored replacement.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^[{UNICODE_SPACE}]+|[{UNICODE_SPACE}]+$", "")
+    return F.regexp_replace(c, f"^[{UNICODE_SPACE}]+|[{UNICODE_SPACE}]+\\z", "")
 
 
 def ascii_trim(col: Column | str) -> Column:
     """Remove leading and trailing ASCII white space only; a no-break space stays."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^[{ASCII_SPACE}]+|[{ASCII_SPACE}]+$", "")
+    return F.regexp_replace(c, f"^[{ASCII_SPACE}]+|[{ASCII_SPACE}]+\\z", "")

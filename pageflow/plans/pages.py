@@ -59,12 +59,15 @@ def conditions_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     qualifying wind speed or humidity row."""
     pages = X.keep_ok_responses(_weather_markup(spark, data_dir)).select("station_id", "html")
     x = X.with_fields(pages, X.WEATHER_FIELDS)
-    t = X.weather_texts(F.col("x"))
+
+    def row(name: str):  # NULL only where the page has no such row; a cell may itself say N/A
+        return X.last_row_value(F.col("x.row_labels"), F.col("x.row_values"), X.ROW_LABELS[name])
+
     return x.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("ok_polls"),
         F.count_if(F.col("x.temperature").isNull()).alias("no_temperature"),
-        F.count_if(t["wind_speed"] == X.MISSING).alias("no_wind"),
-        F.count_if(t["humidity"] == X.MISSING).alias("no_humidity"),
+        F.count_if(row("wind_speed").isNull()).alias("no_wind"),
+        F.count_if(row("humidity").isNull()).alias("no_humidity"),
     )
 
 
@@ -255,7 +258,7 @@ def catalog_stock_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.groupBy("host").agg(
         F.count(F.lit(1)).alias("items"),
         F.count_if(text.startswith("In stock")).alias("in_stock"),
-        F.sum(F.when(units != "", units.cast("long"))).alias("units_available"),
+        F.sum(F.when(units != "", units.try_cast("long"))).alias("units_available"),
     )
 
 
@@ -263,8 +266,8 @@ def catalog_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price changes of listed items between successive fetches of the same listing URL.
 
     An item is a title on a listing URL (its first listing on a page when it repeats). For
-    each item, fetches are ordered by fetch time, then page id; every pair of consecutive
-    fetches whose known prices differ gives one row. Consecutive fetches are paired per
+    each item, fetches with a known price are ordered by fetch time, then page id; every pair
+    of consecutive ones whose prices differ gives one row. Consecutive fetches are paired per
     (URL, title) and day bucket, so a listing fetched very often is still split over tasks.
     """
     pages = _catalog(spark, data_dir).select("page_id", "url", "fetched_at", "html")
@@ -274,10 +277,11 @@ def catalog_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("url", "title", "page_id", "fetched_at")
         .agg(F.min(F.struct("pos", "price_pounds")).alias("first"))
         .select("url", "title", "page_id", "fetched_at", F.col("first.price_pounds").alias("price"))
+        .where(F.col("price").isNotNull())
     )
     pairs = neighbour_rows(per_fetch, ["url", "title"], ["fetched_at", "page_id"], time_bucket("fetched_at", 86_400))
     prev, cur = F.col("prev"), F.col("cur")
-    changed = pairs.where(prev["price"].isNotNull() & cur["price"].isNotNull() & (prev["price"] != cur["price"]))
+    changed = pairs.where(prev["price"] != cur["price"])
     return changed.select(
         "url",
         "title",

@@ -53,7 +53,7 @@ def decode_body(body: bytes, headers: dict) -> str:
             m = _HEADER_CHARSET.search(v or "")
             charset = m.group(1) if m else None
     if not charset:
-        m = _META_CHARSET.search(body[:4096])
+        m = _META_CHARSET.search(body)
         charset = m.group(1).decode("ascii", "replace") if m else None
     for cs in (charset, "utf-8"):
         if cs:
@@ -79,9 +79,9 @@ def _fetch_batches(transport: Transport, delay: float, timeout: float):
                 try:
                     status, resp_headers, body = transport(url, headers, timeout)
                     html = decode_body(body, resp_headers)
-                    last_hit[lane] = time.monotonic()
                 except Exception as e:  # no response: keep the row with its error
                     error = f"{type(e).__name__}: {e}"
+                last_hit[lane] = time.monotonic()
                 out.append((target_id, url, fetched_at, status, html, error))
             yield pd.DataFrame(out, columns=["target_id", "url", "fetched_at", "status", "html", "error"]).astype(
                 {"status": "Int32"}

@@ -7,7 +7,7 @@ VOID = set(
     "area base br col embed hr img input keygen link menuitem meta param source track wbr "
     "basefont bgsound command frame image isindex nextid spacer".split()
 )
-HIDDEN = {"script", "style", "template"}
+HIDDEN = {"script", "style"}
 
 
 class Node:
