@@ -8,7 +8,7 @@ it: the ids before it are settled and given out, and their places are forgotten.
 The vocabulary's rank order decides between ways: pieces merge in order of rank, so a way is valid
 if no merge across two of its pieces comes before their own (see ``merges``). That gives the ids
 of the ``sentencepiece`` library for its BPE models. No piece goes on past a word's end, so each
-different word is encoded once in a task.
+different word is encoded once for as long as it is remembered.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pageflow.llm.merges import UNKNOWN, MergeTransducer
 from pageflow.llm.words import segments, slices, span_hashes
 
 SPACE = "▁"
-#: Words that a task remembers before it begins anew.
+#: Words that a Python worker remembers before it begins anew.
 MOST_WORDS = 400_000
 
 
@@ -136,10 +136,12 @@ def encode_and_decode(docs: DataFrame, model_file: str | None = None) -> DataFra
     once, by the driver; by default piece_bpe_32k.model in $TOKENIZER_DIR.
     """
     pieces = read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    shared = docs.sparkSession.sparkContext.broadcast({"pieces": pieces})
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = SubwordCodec(shared.value)
+        # A Python worker keeps the shared value from task to task, and with it the codec and its words.
+        kept = shared.value
+        codec = kept["codec"] = kept.get("codec") or SubwordCodec(kept["pieces"])
         for batch in slices(batches):
             texts = batch.column("text")
             ids, bounds = codec.encode(texts)

@@ -24,7 +24,7 @@ from pageflow.llm.merges import MergeTransducer
 from pageflow.llm.words import segments, slices, span_hashes
 
 CONTEXT_TOKENS = 1024
-#: Segment counts that a task remembers before it begins anew.
+#: Segment counts that a Python worker remembers before it begins anew.
 MOST_SEGMENTS = 1_000_000
 #: How the byte-level tokenizer splits texts before it merges.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -83,10 +83,12 @@ def token_counts(docs: DataFrame, tokenizer_file: str | None = None, context: in
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": file.read()})
 
     def count(batches):
-        counter = TokenCounter(shared.value)
+        # A Python worker keeps the shared value from task to task, and with it the compiled tokenizer.
+        kept = shared.value
+        counter = kept["counter"] = kept.get("counter") or TokenCounter(kept["tokenizer"])
         for batch in slices(batches):
             counts = pa.array(counter.count_all(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), counts], names=["doc_id", "n_bytes", "n_tokens"])
