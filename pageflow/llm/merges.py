@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 
 #: States and fitting pairs kept before their tables are begun anew.
 MOST_STATES = 150_000
-MOST_PAIRS = 1_000_000
+MOST_PAIRS = 400_000
 #: Symbols whose way back is kept, at least.
 WINDOW = 64
 UNKNOWN = -1

@@ -25,7 +25,7 @@ from pageflow.llm.words import segments, slices, span_hashes
 
 SPACE = "▁"
 #: Words that a Python worker remembers before it begins anew.
-MOST_WORDS = 800_000
+MOST_WORDS = 600_000
 
 
 def read_pieces(model_file: str) -> list[tuple[str, float, bool]]:

@@ -25,7 +25,7 @@ from pageflow.llm.words import segments, slices, span_hashes
 
 CONTEXT_TOKENS = 1024
 #: Segment counts that a Python worker remembers before it begins anew.
-MOST_SEGMENTS = 1_000_000
+MOST_SEGMENTS = 600_000
 #: How the byte-level tokenizer splits texts before it merges.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
