@@ -6,9 +6,10 @@ Each station's hourly mean temperature is modelled as a linear trend plus a dail
 
 with ``t`` in days since the station's first hour and ``h`` the UTC hour of day. The least
 squares fit needs only sums of products of the features, which Spark aggregates per station
-(combined map-side, so a station with many rows costs no more than others). Solving the
-resulting 4x4 system is a tiny NumPy step per station inside ``mapInPandas``; the forecast
-hours are generated and evaluated natively.
+(combined map-side, so a station with many rows costs no more than others). A small penalty on
+all terms but the level keeps a short history from being read as a steep trend: with one
+reading the forecast is that reading. The resulting 4x4 systems are solved together, batch by
+batch, inside ``mapInPandas``; the forecast hours are generated and evaluated natively.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageflow.operators.sequence import time_bucket
+from pageflow.session import cut_lineage
 
 _NAMES = ("one", "t", "s", "c")
-# Stations with fewer hourly points than this get a level-only model.
-MIN_HOURS_FOR_SHAPE = 12
-RIDGE = 1e-6
+# Weight against trend and daily cycle, in squared units of their features: outweighed by a day of readings.
+PENALTY = 0.1
 
 
 def hourly_means(clean: DataFrame) -> DataFrame:
@@ -52,28 +53,16 @@ def _features(hour: F.Column, first_hour: F.Column) -> dict[str, F.Column]:
 
 def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     n = len(_NAMES)
+    penalty = PENALTY * np.diag([0.0] + [1.0] * (n - 1))
     for pdf in batches:
-        coefs = []
-        for _, r in pdf.iterrows():
-            xtx = np.empty((n, n))
-            xty = np.empty(n)
-            for i, a in enumerate(_NAMES):
-                xty[i] = r[f"xy_{a}"]
-                for j, b in enumerate(_NAMES):
-                    key = f"xx_{a}_{b}" if i <= j else f"xx_{b}_{a}"
-                    xtx[i, j] = r[key]
-            if r["hours"] < MIN_HOURS_FOR_SHAPE:
-                beta = np.zeros(n)
-                beta[0] = xty[0] / xtx[0, 0]
-            else:
-                beta = np.linalg.solve(xtx + RIDGE * np.eye(n), xty)
-            coefs.append(beta)
-        arr = np.array(coefs).reshape(len(pdf), n)
-        out = pd.DataFrame({"station_id": pdf["station_id"], "first_hour": pdf["first_hour"],
-                            "last_hour": pdf["last_hour"], "hours": pdf["hours"]})
+        xtx = np.empty((len(pdf), n, n))
         for i, a in enumerate(_NAMES):
-            out[f"b_{a}"] = arr[:, i]
-        yield out
+            for j, b in enumerate(_NAMES[i:], i):
+                xtx[:, i, j] = xtx[:, j, i] = pdf[f"xx_{a}_{b}"]
+        xty = pdf[[f"xy_{a}" for a in _NAMES]].to_numpy()
+        beta = np.linalg.solve(xtx + penalty, xty[:, :, None])[:, :, 0]
+        out = pdf[["station_id", "first_hour", "last_hour", "hours"]]
+        yield out.assign(**{f"b_{a}": beta[:, i] for i, a in enumerate(_NAMES)})
 
 
 def fit(hourly: DataFrame) -> DataFrame:
@@ -96,7 +85,7 @@ def fit(hourly: DataFrame) -> DataFrame:
 def forecast(clean: DataFrame, horizon_hours: int = 24) -> DataFrame:
     """Hourly temperature forecast for the ``horizon_hours`` after each station's last
     observed hour, with the number of history hours behind it."""
-    model = fit(hourly_means(clean))
+    model = fit(cut_lineage(hourly_means(clean)))
     ahead = model.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))))
     hour = F.col("last_hour") + F.col("step")
     f = _features(hour, F.col("first_hour"))
@@ -109,26 +98,26 @@ def forecast(clean: DataFrame, horizon_hours: int = 24) -> DataFrame:
     )
 
 
-def backtest(clean: DataFrame, holdout_hours: int = 24, min_train_hours: int = MIN_HOURS_FOR_SHAPE) -> DataFrame:
+def backtest(clean: DataFrame, holdout_hours: int = 24) -> DataFrame:
     """Held-out accuracy per station: fit on all but the last ``holdout_hours`` hours of
     history, forecast those hours, and compare the mean absolute error with two naive
     forecasts (the last training hour's value, and the training mean).
 
-    Stations with fewer than ``min_train_hours`` training hours or no held-out hour are left
-    out. Everything is per-station aggregation and joins on one row per station.
+    Stations without earlier hours to learn from have null errors. The hourly means are stored
+    once; the rest is per-station aggregation and joins on one row per station.
     """
-    hourly = hourly_means(clean)
+    hourly = cut_lineage(hourly_means(clean))
     cut = hourly.groupBy("station_id").agg((F.max("hour") - F.lit(holdout_hours)).alias("cut"))
     x = hourly.join(cut, "station_id")
     train = x.where(F.col("hour") <= F.col("cut")).select("station_id", "hour", "y")
     test = x.where(F.col("hour") > F.col("cut")).select("station_id", "hour", "y")
-    model = fit(train).where(F.col("hours") >= min_train_hours)
+    model = fit(train)
     naive = train.groupBy("station_id").agg(
         F.max_by("y", "hour").alias("last_value"), F.avg("y").alias("train_mean")
     )
     f = _features(F.col("hour"), F.col("first_hour"))
     pred = sum((F.col(f"b_{a}") * f[a] for a in _NAMES), F.lit(0.0))
-    scored = test.join(model, "station_id").join(naive, "station_id")
+    scored = test.join(model, "station_id", "left").join(naive, "station_id", "left")
     return scored.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("test_hours"),
         F.avg(F.abs(pred - F.col("y"))).alias("mae_forecast"),

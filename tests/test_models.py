@@ -37,6 +37,16 @@ def test_planted_groups_recovered(spark):
 def test_fewer_distinct_points_than_k(spark):
     df = spark.createDataFrame([(17.0, 77.0, 5.0)] * 10, "temperature float, humidity float, wind_speed float")
     assert K.fit_centres(df, 3, 42) == [(17.0, 77.0, 5.0)]
+    odd = spark.createDataFrame([(0.1, 0.7, 1.3)] * 3, "temperature double, humidity double, wind_speed double")
+    assert len(K.fit_centres(odd, 3, 42)) == 1  # means that are off by a rounding step are no new clusters
+
+
+def test_as_many_clusters_as_distinct_points(spark):
+    points = [(float(i), float(i % 2), 1.0) for i in range(7)]
+    df = spark.createDataFrame(points * 3 + points[:1] * 500, "temperature float, humidity float, wind_speed float")
+    assert K.fit_centres(df, 7, 42) == sorted(points)
+    assert len(K.fit_centres(df, 6, 42)) == 6
+    assert K.fit_centres(df.limit(0), 3, 42) == []
 
 
 def test_stored_data_clustering_is_settled(spark, data_root, scratch):
@@ -97,10 +107,15 @@ def test_backtest_scores_the_forecast_against_naive_ones(spark):
         for h in range(24 * 8):
             temp = 20 + amp * math.sin(2 * math.pi * (h % 24) / 24)
             rows.append((base + dt.timedelta(hours=h, minutes=5), float(temp), sid))
-    rows.append((base, 15.0, 3))  # a station with one reading: left out
+    rows.append((base, 15.0, 3))  # a station with one reading has nothing to learn from
+    rows += [(base, 15.0, 4), (base + dt.timedelta(hours=30), 17.0, 4)]  # one hour to learn from
     df = spark.createDataFrame(rows, "date timestamp, temperature float, station_id long")
     got = {r.station_id: r for r in FC.backtest(df).collect()}
-    assert set(got) == {1, 2}
+    assert set(got) == {1, 2, 3, 4}
+    unscored, short = got.pop(3), got.pop(4)
+    assert unscored.test_hours == 1
+    assert unscored.mae_forecast is None and unscored.mae_last_value is None and unscored.mae_train_mean is None
+    assert abs(short.mae_forecast - 2.0) < 1e-6
     for r in got.values():
         assert r.test_hours == 24
         assert r.mae_forecast < 0.05
