@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pageflow.functions.parse import parse_timestamp, seconds_between, utc_day
 from pageflow.operators import clean as C
 from pageflow.operators.joins import broadcast_if_small
-from pageflow.operators.sequence import assign_runs, neighbour_pairs, range_window, time_bucket
+from pageflow.operators.sequence import assign_runs, range_window, time_bucket, wide_gaps
 from pageflow.session import new_run_dir
 from pageflow.sources.tables import read_table, spread
 
@@ -137,16 +137,12 @@ def late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = 3600) -> DataFrame:
     """Periods longer than ``min_gap_seconds`` in which a station delivered no cleaned row."""
     clean = _clean(spark, data_dir).where(F.col("station_id").isNotNull())
-    pairs = neighbour_pairs(clean, ["station_id"], "date", BUCKET_SECONDS)
-    gaps = pairs.select(
+    return wide_gaps(clean, ["station_id"], "date", min_gap_seconds).select(
         "station_id",
         F.col("prev_ts").alias("gap_start"),
         F.col("date").alias("gap_end"),
         seconds_between("prev_ts", "date").alias("gap_s"),
     )
-    return gaps.where(
-        (F.unix_micros("gap_end") - F.unix_micros("gap_start")) > F.lit(min_gap_seconds * 1_000_000)
-    )
 
 
 def rolling_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
