@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pageflow.operators import merge as M
 from pageflow.operators.clean import clean_with_ingest
-from pageflow.session import new_run_dir
+from pageflow.session import cut_lineage, new_run_dir
 from pageflow.sources.tables import read_table, spread, table_path
 from pageflow.sources.versioned import VersionedTable
 
@@ -32,9 +32,9 @@ def archive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into(table: VersionedTable, source: DataFrame, loaded_at: dt.datetime = MERGE_LOADED_AT) -> DataFrame:
-    """Merge ``source`` into the versioned ``table``; the new version replaces the old one
-    only once it is completely written."""
-    table.replace(M.upsert(table.read(), source, loaded_at))
+    """Merge ``source``, worked out once, into the versioned ``table``; the new version replaces
+    the old one only once it is completely written."""
+    table.replace(M.upsert(table.read(), cut_lineage(source), loaded_at))
     return table.read()
 
 
