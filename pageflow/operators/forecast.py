@@ -6,7 +6,7 @@ Each station's hourly mean temperature is modelled as a linear trend plus a dail
 
 with ``t`` in days since the station's first hour and ``h`` the UTC hour of day. The least
 squares fit needs only sums of products of the features, which Spark aggregates per station
-(combined map-side, so a station with many rows costs no more than others). A small penalty on
+(combined map-side, so a station with many rows costs no more than others). A penalty on
 all terms but the level keeps a short history from being read as a steep trend: with one
 reading the forecast is that reading. The resulting 4x4 systems are solved together, batch by
 batch, inside ``mapInPandas``; the forecast hours are generated and evaluated natively.
@@ -26,8 +26,9 @@ from pageflow.operators.sequence import time_bucket
 from pageflow.session import cut_lineage
 
 _NAMES = ("one", "t", "s", "c")
-# Weight against trend and daily cycle, in squared units of their features: outweighed by a day of readings.
-PENALTY = 0.1
+# Weight against each term, in squared units of its feature. A trend needs days of readings to
+# show; chosen by the error on held-out hours.
+PENALTY = (0.0, 100.0, 0.1, 0.1)
 
 
 def hourly_means(clean: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def _features(hour: F.Column, first_hour: F.Column) -> dict[str, F.Column]:
 
 def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     n = len(_NAMES)
-    penalty = PENALTY * np.diag([0.0] + [1.0] * (n - 1))
+    penalty = np.diag(PENALTY)
     for pdf in batches:
         xtx = np.empty((len(pdf), n, n))
         for i, a in enumerate(_NAMES):
