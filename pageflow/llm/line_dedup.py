@@ -1,8 +1,12 @@
 """Boilerplate lines: lines that a large share of a site's pages repeat.
 
-For every site, the pages that contain a line are divided by the site's pages. Lines above a
-given ratio are dropped from its texts. Counting shuffles hashes of lines, summed up before they
-leave a task, so a site or a line that most pages share costs no more than any other.
+For every site, the different texts that contain a line are divided by the site's different texts,
+so copies of a page don't make its lines common. Lines above a given ratio are dropped from the
+site's texts. Near-copies still share most of their lines: a page that would lose nearly all of its
+lines is such a copy, or boilerplate alone, and stays whole.
+
+Counting shuffles hashes of texts and lines, summed up before they leave a task, so a site or a line
+that most pages share costs no more than any other.
 
 A site with ``m`` lines a page on average has fewer than ``m / ratio`` lines above the ratio, so
 the lines to drop fit in one row per site.
@@ -13,12 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageflow.llm.columns import once
 from pageflow.session import cut_lineage
 
 #: Share of a site's pages that must contain a line for it to count as boilerplate.
 BOILERPLATE_RATIO = 0.05
 #: A line that fewer pages of a site share says nothing about the site.
 LEAST_PAGES = 5
+#: A page that would lose this share of its different lines, or more, is left as it is.
+NEARLY_ALL = 0.8
 #: Lists of boilerplate lines up to this size are sent to every task; larger ones are joined.
 SHARED_BYTES = 16_000_000
 
@@ -31,12 +38,17 @@ def _line_key(line):
     return F.xxhash64(F.trim(line))
 
 
+def _line_keys(text: str):
+    """The keys of a text's different lines, without blank ones."""
+    return F.array_distinct(F.transform(F.filter(_lines(text), lambda x: F.trim(x) != ""), _line_key))
+
+
 def boilerplate_lines(docs: DataFrame, site: str, ratio: float, least_pages: int) -> DataFrame:
     """One row per site that has boilerplate: its value (``_site``), and the keys of the lines (``_drop``)."""
-    pages = docs.select(F.col(site).alias("_site"), F.col("text").alias("_text")).filter("_text is not null")
-    keys = F.array_distinct(F.transform(F.filter(_lines("_text"), lambda x: F.trim(x) != ""), _line_key))
+    pages = docs.filter("text is not null").select(F.col(site).alias("_site"), F.xxhash64("text").alias("_copy"), _line_keys("text").alias("_keys"))
+    different = pages.dropDuplicates(["_site", "_copy"])
     # A null key counts the page itself.
-    seen = pages.select("_site", F.explode(F.concat(F.array(F.lit(None).cast("long")), keys)).alias("_key"))
+    seen = different.select("_site", F.explode(F.concat(F.array(F.lit(None).cast("long")), "_keys")).alias("_key"))
     counts = cut_lineage(seen.groupBy("_site", "_key").agg(F.count("*").alias("_n")).filter(F.col("_key").isNull() | (F.col("_n") >= least_pages)))
     totals = counts.filter("_key is null").select(F.col("_site").alias("_s"), F.col("_n").alias("_pages"))
     common = counts.filter("_key is not null").join(totals, F.col("_site").eqNullSafe(F.col("_s")))
@@ -48,9 +60,10 @@ def drop_boilerplate(
 ) -> DataFrame:
     """``docs`` without the lines that more than ``ratio`` of a site's pages contain.
 
-    A page counts once for a line, however often it repeats it. Lines are compared without the
-    spaces around them; blank lines are never boilerplate. Pages with a null site form one site.
-    Null texts stay null and don't count as pages; a text of boilerplate alone becomes empty.
+    Pages with the same text count as one, and a page counts once for a line, however often it
+    repeats it. Lines are compared without the spaces around them; blank lines are never
+    boilerplate. Pages with a null site form one site. Null texts stay null and don't count as
+    pages; a text that would lose ``NEARLY_ALL`` of its lines stays as it is.
     All columns and rows are kept; ``n_chars``, where there is one, follows the new text.
     """
     found = cut_lineage(boilerplate_lines(docs, site, ratio, least_pages))
@@ -62,7 +75,10 @@ def drop_boilerplate(
     joined = own.join(F.broadcast(found) if size <= SHARED_BYTES else found, same_site, "left")
     dropped = F.coalesce("_drop", F.array().cast("array<long>"))
     kept = F.filter(_lines("_doc.text"), lambda x: ~F.array_contains(dropped, _line_key(x)))
-    text = F.when(F.col("_drop").isNull(), F.col("_doc.text")).otherwise(F.array_join(kept, "\n"))
+    keys = _line_keys("_doc.text")
+    joined = once(joined, _all=F.size(keys), _gone=F.size(F.array_intersect(keys, dropped)))
+    whole = (F.col("_gone") == 0) | (F.col("_gone") >= NEARLY_ALL * F.col("_all"))
+    text = F.when(whole, F.col("_doc.text")).otherwise(F.array_join(kept, "\n"))
     joined = joined.select("_doc", text.alias("_text"))
     new = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
