@@ -1,10 +1,12 @@
 """Credentials left in texts: known forms, and strings too random to be words.
 
-Known forms are found by patterns. Besides, every long run of letters, digits and signs with both
-letters and digits is a candidate: a window slides over it, the counts of its characters are kept
-up to date as one enters and one leaves, and the highest Shannon entropy of a window decides. Hex
-digits carry less entropy than letters of either case, so each class has its own limit. Candidates
-on the allow-list (sample keys, counted-up digits) are passed over.
+Known forms are found by patterns. Besides, every long run of letters, digits and signs with
+letters in it is a candidate: a window slides over it, the counts of its characters are kept up to
+date as one enters and one leaves, and the highest Shannon entropy of a window decides. The fewer
+characters an alphabet has, the less entropy its random strings carry, so each has its own limit.
+Words written together reach the entropy of random letters, but have more vowels: candidates
+without digits must also be poor in vowels. Candidates on the allow-list (sample keys, counted-up
+digits) are passed over.
 
 All steps are column expressions: texts are scanned where they lie, without a shuffle.
 """
@@ -25,8 +27,18 @@ CANDIDATE = r"([A-Za-z0-9+/_=-]{20,})"
 ALLOWED = r"(?i)example|sample|dummy|placeholder|0123456789|abcdefgh|(.)\1{7}"
 WINDOW = 20
 #: Least entropy in bits a character, over a window of 20, by the characters a candidate consists of.
-HEX_ENTROPY = 2.9
-MIXED_ENTROPY = 3.8
+#: About one in a hundred random strings of 20 characters stays below.
+LEAST_ENTROPY = {
+    "^[0-9a-fA-F]+$": 2.9,
+    "^([a-z]+|[A-Z]+)$": 3.2,
+    "^([a-z0-9]+|[A-Z0-9]+)=*$": 3.35,
+    "^[A-Za-z]+$": 3.55,
+    "[a-z].*[A-Z]|[A-Z].*[a-z]": 3.6,
+}
+#: For letters of one case with signs between them: paths and titles in links, rather than keys.
+SIGNS_ENTROPY = 3.8
+#: Of random letters a fifth are vowels, of words more than a third.
+MOST_VOWELS = 0.25
 KINDS = ("assign", "access", "hex", "entropy")
 
 
@@ -78,9 +90,11 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
 
 
 def _random(found: Column) -> Column:
-    limit = F.when(found.rlike("^[0-9a-fA-F]+$"), HEX_ENTROPY).otherwise(MIXED_ENTROPY)
-    mixed = found.rlike("[0-9]") & found.rlike("[A-Za-z]") & ~found.rlike(ALLOWED)
-    return F.when(mixed, highest_entropy(found) >= limit).otherwise(F.lit(False))
+    limit = F.coalesce(*[F.when(found.rlike(of), least) for of, least in LEAST_ENTROPY.items()], F.lit(SIGNS_ENTROPY))
+    letters, vowels = (F.length(F.regexp_replace(found, f"(?i)[^{x}]", "")) for x in ("a-z", "aeiou"))
+    words = ~found.rlike("[0-9]") & (vowels > MOST_VOWELS * letters)
+    scored = (letters > 0) & ~words & ~found.rlike(ALLOWED)
+    return F.when(scored, highest_entropy(found) >= limit).otherwise(F.lit(False))
 
 
 def _has_value(span: Column) -> Column:
