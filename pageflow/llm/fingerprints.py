@@ -64,8 +64,8 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     # What can matter: the smallest of each place, and k-mers that occur again (equal ones stand
     # together). The latter may hide a smallest one behind them, so the next after them stays too.
     def matters(x: Column, i: Column) -> Column:
-        one, two = F.get("_kmers", i - 1), F.get("_kmers", i - 2)
-        return (i < PER_PLACE) | ~_same_place(x, two) | _same_kmer(x, one) | _same_kmer(one, two)
+        one, two, after = F.get("_kmers", i - 1), F.get("_kmers", i - 2), F.get("_kmers", i + 1)
+        return (i < PER_PLACE) | ~_same_place(x, two) | _same_kmer(x, one) | _same_kmer(x, after) | _same_kmer(one, two)
 
     rows = once(rows, _some=F.filter("_kmers", matters)).drop("_kmers")
 
