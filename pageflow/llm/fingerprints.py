@@ -7,6 +7,9 @@ the order in which they stand in the text, and hashes the two together. Two text
 if they share these k-mers and have them in the same order, so moved passages lower the likeness,
 which plain MinHash doesn't see. That follows the edit distance.
 
+In short texts many places have a share of fewer than two k-mers, which has no order. Such a place
+takes the smallest two of all the text's k-mers instead, by a hash of its own.
+
 All steps are column expressions over arrays of numbers, worked out where the texts lie.
 """
 
@@ -22,6 +25,9 @@ LONGEST_WORDS = 20
 PLACES = 64
 #: The code below looks two k-mers back, so it holds for two only.
 PER_PLACE = 2
+#: All k-mers of texts up to this number are kept, for places to draw from. Of longer texts, one in ten
+#: thousand has a place to fill; it draws from the smallest of each place.
+SHORT_KMERS = 1024
 #: A number holds 39 bits of a k-mer's hash, of which the first 6 give the place, and its position in
 #: 24 bits. (Positions beyond 16 million run over into the hash, alike for equal texts.)
 _POSITION_BITS = 24
@@ -43,6 +49,16 @@ def _place(packed: Column) -> Column:
     return F.shiftright(packed, _PLACE_SHIFT)
 
 
+def _position(packed: Column) -> Column:
+    return packed.bitwiseAND(F.lit(_LAST_POSITION))
+
+
+def _in_order(a: Column, b: Column) -> Column:
+    """16 bits of the hash of two k-mers in text order."""
+    digest = F.when(_position(a) <= _position(b), F.xxhash64(_kmer(a), _kmer(b))).otherwise(F.xxhash64(_kmer(b), _kmer(a)))
+    return F.shiftrightunsigned(digest, 48).cast("int")
+
+
 def _same_kmer(a: Column, b: Column) -> Column:
     return a.bitwiseXOR(b) < 1 << _POSITION_BITS
 
@@ -52,7 +68,7 @@ def _same_place(a: Column, b: Column) -> Column:
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name``: the fingerprint of ``text`` as ``PLACES`` numbers, ``EMPTY`` where no k-mer falls."""
+    """Add column ``name``: the fingerprint of ``text`` as ``PLACES`` numbers, all ``EMPTY`` for an empty text."""
     own = rows.columns
     whole = F.coalesce(text, F.lit(""))
     rows = once(rows, _words=F.when(whole == "", F.array().cast("array<string>")).otherwise(F.split(whole, " ")))
@@ -65,7 +81,8 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     # together). The latter may hide a smallest one behind them, so the next after them stays too.
     def matters(x: Column, i: Column) -> Column:
         one, two, after = F.get("_kmers", i - 1), F.get("_kmers", i - 2), F.get("_kmers", i + 1)
-        return (i < PER_PLACE) | ~_same_place(x, two) | _same_kmer(x, one) | _same_kmer(x, after) | _same_kmer(one, two)
+        among_least = (i < PER_PLACE) | ~_same_place(x, two) | _same_kmer(one, two)
+        return (F.size("_kmers") <= SHORT_KMERS) | among_least | _same_kmer(x, one) | _same_kmer(x, after)
 
     rows = once(rows, _some=F.filter("_kmers", matters)).drop("_kmers")
 
@@ -82,25 +99,30 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     def numbered(x: Column, i: Column) -> Column:
         number = F.get("_numbers", i)
-        return F.when(number == 0, x).otherwise(_packed(F.xxhash64(_kmer(x), number), x.bitwiseAND(F.lit(_LAST_POSITION))))
+        return F.when(number == 0, x).otherwise(_packed(F.xxhash64(_kmer(x), number), _position(x)))
 
     rows = once(rows, _all=F.sort_array(F.transform("_some", numbered))).drop("_some", "_numbers")
     least = F.filter("_all", lambda x, i: (i < PER_PLACE) | ~_same_place(x, F.get("_all", i - PER_PLACE)))
-    rows = once(rows, _least=least).drop("_all")
+    rows = once(rows, _least=least)
 
-    def tuple_of(x: Column, i: Column) -> Column:
-        """The hash of a place's k-mers in text order, at the first of them; null at the others."""
+    def pair_of(x: Column, i: Column) -> Column:
+        """The place and its value, at the first of a place's two k-mers; null elsewhere."""
         after = F.get("_least", i + 1)
-        both = F.when(
-            x.bitwiseAND(F.lit(_LAST_POSITION)) <= after.bitwiseAND(F.lit(_LAST_POSITION)), F.xxhash64(_kmer(x), _kmer(after))
-        ).otherwise(F.xxhash64(_kmer(after), _kmer(x)))
-        digest = F.when(_place(after) == _place(x), both).otherwise(F.xxhash64(_kmer(x)))
-        value = F.shiftrightunsigned(digest, 48).cast("int")
-        return F.when((i == 0) | (_place(x) != _place(F.get("_least", i - 1))), F.struct(_place(x).cast("int"), value))
-
-    places = F.map_from_entries(F.filter(F.transform("_least", tuple_of), lambda e: e.isNotNull()))
-    rows = once(rows, _places=places)
-    filled = F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda p: F.coalesce(F.element_at("_places", p), F.lit(EMPTY)))
+        first = (i == 0) | (_place(x) != _place(F.get("_least", i - 1)))
+        return F.when(first & (_place(after) == _place(x)), F.struct(_place(x).cast("int"), _in_order(x, after)))
+
+    places = F.map_from_entries(F.filter(F.transform("_least", pair_of), lambda e: e.isNotNull()))
+    rows = once(rows, _places=places).drop("_least")
+
+    def drawn(place: Column) -> Column:
+        """The value of the smallest two of all k-mers by the place's own hash."""
+        own = F.transform("_all", lambda x: _packed(F.xxhash64(_kmer(x), place), _position(x)))
+        least = F.array(F.slice(F.sort_array(own), 1, PER_PLACE))
+        return F.get(F.transform(least, lambda two: _in_order(F.get(two, 0), F.get(two, 1))), 0)
+
+    numbers = F.sequence(F.lit(0), F.lit(PLACES - 1))
+    filled = F.transform(numbers, lambda p: F.coalesce(F.element_at("_places", p), drawn(p)))
+    filled = F.when(F.size("_all") == 0, F.array_repeat(F.lit(EMPTY), PLACES)).otherwise(filled)
     return once(rows, **{name: filled}).select(*own, name)
 
 
