@@ -2,8 +2,8 @@
 
 A text is read in overlapping windows of words. Every window gets a number of hash minima over its
 three-word shingles, each of them a band; a template is looked at if it shares a band with any
-window. A template of only three shingles agrees with one minimum in five, so of 64 bands it is
-missed once in a million. Then the template's shingles that the text really contains are counted.
+window. A template of a single shingle agrees with one minimum in 14, the shingles of a window, so
+of 192 bands it is missed less than once in a million. Then the template's shingles that the text really contains are counted.
 
 A window can only agree with a template on a shingle that both have, so windows without a single
 template shingle are passed over at once. All steps are column expressions: texts are scanned
@@ -38,7 +38,7 @@ TEMPLATES = {
 }
 SHINGLE_WORDS = 3
 WINDOW_WORDS = 16
-BANDS = 64
+BANDS = 192
 #: Share of a template's shingles that a text must contain.
 LEAST_CONTAINED = 0.8
 
