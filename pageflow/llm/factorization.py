@@ -9,6 +9,10 @@ share, hashed into slots; and optionally the text's structure: its length, its s
 marks and blanks, its repeated words and marks, the length of its words, each as one of a few
 levels.
 
+Words that say nothing alone may say much together, so every term that enough documents have is
+learnt. What keeps the others from being learnt by heart is decay: the less a term's documents differ
+between the labels, the more its weight and its vector are drawn to zero.
+
 Training reads a bounded sample of labelled rows, whose terms come to the driver; scoring runs
 over all rows where they lie, without a shuffle.
 """
@@ -26,10 +30,14 @@ SLOTS = 1 << 18
 #: Labelled rows that a model learns from, at most.
 SAMPLE_ROWS = 8000
 FACTORS = 4
-STEPS = 60
+#: Gradient steps, and the rows that each of them reads.
+STEPS = 300
+STEP_ROWS = 500
 DECAY = 1e-4
-#: Of many thousand terms tested, next to none passes this by chance.
-LEAST_CHI_SQUARED = 20.0
+#: Further decay of the weights and the vectors of terms that don't tell the labels apart alone.
+CHANCE_DECAY = (0.1, 0.002)
+#: Terms with a chi-squared up to this get all of the further decay, others less by its square.
+CHANCE_CHI_SQUARED = 10.0
 #: Terms that fewer documents of the sample have are left out: they would only be learnt by heart.
 LEAST_DOCUMENTS = 4
 
@@ -115,42 +123,48 @@ def _logits(model: dict, row: np.ndarray, slot: np.ndarray, n: int) -> np.ndarra
     return model["bias"] + x * linear + 0.5 * x**2 * ((factors**2).sum(0) - squares)
 
 
-def _tell_apart(row: np.ndarray, slot: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """Flags of the terms whose share of documents differs between the labels by more than chance (chi-squared)."""
-    with_term, n, ones = np.bincount(slot, minlength=size), len(labels), labels.sum()
-    both = np.bincount(slot, labels[row], size)
-    expected = with_term * ones / max(n, 1)
-    spread = expected * (1 - ones / max(n, 1)) * (1 - with_term / max(n, 1))
-    return (with_term >= LEAST_DOCUMENTS) & ((both - expected) ** 2 > LEAST_CHI_SQUARED * spread)
+def _chance(row: np.ndarray, slot: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """For each term, from 0 to 1, how well chance explains that its share of documents differs between the labels."""
+    with_term, n, ones = np.bincount(slot, minlength=size), max(len(labels), 1), labels.sum()
+    expected = with_term * ones / n
+    spread = expected * (1 - ones / n) * (1 - with_term / n)
+    chi_squared = (np.bincount(slot, labels[row], size) - expected) ** 2 / np.maximum(spread, 1e-9)
+    return np.minimum(1, (CHANCE_CHI_SQUARED / np.maximum(chi_squared, 1e-9)) ** 2)
 
 
 def fit(row: np.ndarray, slot: np.ndarray, labels: np.ndarray, steps: int = STEPS) -> dict:
-    """Learn from the terms of labelled texts (0 or 1) by gradient steps over all of them."""
+    """Learn from the terms of labelled texts (0 or 1) by gradient steps, each over some of the texts in turn."""
     n, size = len(labels), SLOTS + _MEASURES * _LEVELS
     scale = _scale(row, n)
-    used = np.flatnonzero(_tell_apart(row, slot, labels, size))
+    used = np.flatnonzero(np.bincount(slot, minlength=size) >= LEAST_DOCUMENTS)
+    chance, m = _chance(row, slot, labels, size)[used], len(used)
     place = np.full(size, -1)
-    place[used] = np.arange(len(used))
+    place[used] = np.arange(m)
     keep = place[slot] >= 0
-    row, slot, m = row[keep], place[slot[keep]], max(len(used), 1)
+    row, slot = row[keep], place[slot[keep]]
+    parts, turns = [], max(round(n / STEP_ROWS), 1)
+    for turn in range(turns):
+        own = row % turns == turn
+        parts.append((row[own] // turns, slot[own], labels[turn::turns], scale[turn::turns]))
     share = np.clip(labels.mean() if n else 0.5, 1e-3, 1 - 1e-3)
-    start = np.random.default_rng(3).normal(0, 0.02, (FACTORS, m))
-    values = np.concatenate([[np.log(share / (1 - share))], np.zeros(m), start.reshape(-1)])
+    start = np.random.default_rng(3).normal(0, 0.05, FACTORS * m)
+    values = np.concatenate([[np.log(share / (1 - share))], np.zeros(m), start])
+    decay = np.concatenate([[0], DECAY + CHANCE_DECAY[0] * chance, np.tile(DECAY + CHANCE_DECAY[1] * chance, FACTORS)])
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1 if n else 1):
+        row, slot, truth, x = parts[step % turns]
         weights, vectors = values[1 : m + 1], values[m + 1 :].reshape(FACTORS, m)
-        linear, factors, squares = _sums(row, slot, n, weights, vectors)
-        logits = values[0] + scale * linear + 0.5 * scale**2 * ((factors**2).sum(0) - squares)
-        error = (1 / (1 + np.exp(-logits)) - labels) / n
-        own = error * scale**2
+        linear, factors, squares = _sums(row, slot, len(truth), weights, vectors)
+        logits = values[0] + x * linear + 0.5 * x**2 * ((factors**2).sum(0) - squares)
+        error = (1 / (1 + np.exp(-np.clip(logits, -500, 500))) - truth) / len(truth)
+        own = error * x**2
         pull = np.bincount(slot, own[row], m)
         slopes = [np.bincount(slot, (own * f)[row], m) - pull * v for f, v in zip(factors, vectors)]
-        slope = np.concatenate([[error.sum()], np.bincount(slot, (error * scale)[row], m), *slopes])
-        slope[1:] += DECAY * values[1:]
+        slope = np.concatenate([[error.sum()], np.bincount(slot, (error * x)[row], m), *slopes]) + decay * values
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
-        values -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)
+        values -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-4)
     weights, vectors = np.zeros(size, dtype=np.float32), np.zeros((FACTORS, size), dtype=np.float32)
-    weights[used], vectors[:, used] = values[1 : len(used) + 1], values[m + 1 :].reshape(FACTORS, m)[:, : len(used)]
+    weights[used], vectors[:, used] = values[1 : m + 1], values[m + 1 :].reshape(FACTORS, m)
     known = np.zeros(size, dtype=bool)
     known[used] = True
     return {"bias": float(values[0]), "weights": weights, "vectors": vectors, "known": known}
