@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pageflow.llm import decontamination, fingerprints, labels, licenses, line_dedup, near_dedup, secrets, subwords
+from pageflow.llm import decontamination, fingerprints, labels, licenses, line_dedup, near_dedup, quality_rules, secrets, subwords
 from pageflow.llm import token_counts as counts
 
 
@@ -61,3 +61,9 @@ def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules count in every document, and whether it passes them."""
+    docs = _table(spark, data_dir, "documents")
+    return quality_rules.apply_rules(docs, quality_rules.rule_order(docs)).drop("rejected_by")
