@@ -170,12 +170,15 @@ def _cutting(shared, counted: bool):
 def cut_passages(docs: DataFrame, benchmark: DataFrame, k: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with every occurrence of a benchmark window cut out of the texts.
 
-    Documents of which no word is left are dropped; those without occurrences stay as they are,
+    Null and empty texts stay. Documents of which no word is left are dropped; those without occurrences stay as they are,
     whatever their other columns hold. ``n_chars``, where there is one, follows the new text.
     """
-    n, blocks = passage_blocks(benchmark, k)
-    for i, index in enumerate(blocks):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        docs = docs.mapInArrow(_cutting(shared, "n_chars" in docs.columns), docs.schema)
-        docs = cut_lineage(docs) if i + 1 < n else docs
-    return docs
+    context = docs.sparkSession.sparkContext
+    while True:
+        n, blocks = passage_blocks(benchmark, k)
+        for index in blocks:
+            docs = docs.mapInArrow(_cutting(context.broadcast(index), "n_chars" in docs.columns), docs.schema)
+            docs = cut_lineage(docs) if n > 1 else docs
+        # A cut for one block may bring words of another block's window together.
+        if n == 1 or not find_passages(docs, benchmark, k).filter("contaminated").limit(1).count():
+            return docs

@@ -33,9 +33,9 @@ FACTORS = 4
 #: Gradient steps, and the rows that each of them reads.
 STEPS = 300
 STEP_ROWS = 500
-DECAY = 1e-4
+DECAY = 1e-5
 #: Further decay of the weights and the vectors of terms that don't tell the labels apart alone.
-CHANCE_DECAY = (0.1, 0.002)
+CHANCE_DECAY = (0.03, 0.002)
 #: Terms with a chi-squared up to this get all of the further decay, others less by its square.
 CHANCE_CHI_SQUARED = 10.0
 #: Terms that fewer documents of the sample have are left out: they would only be learnt by heart.
@@ -112,15 +112,20 @@ def _sums(row: np.ndarray, slot: np.ndarray, n: int, weights: np.ndarray, vector
     return linear, np.stack([np.bincount(row, v[slot], n) for v in vectors]), np.bincount(row, (vectors**2).sum(0)[slot], n)
 
 
-def _scale(row: np.ndarray, n: int) -> np.ndarray:
-    """Terms of a long text count less each, so that length alone doesn't decide."""
-    return 1 / np.sqrt(np.sqrt(np.maximum(np.bincount(row, minlength=n), 1)))
+def _scale(row: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a term and a pair of terms count in each text: less in a long one, so that length alone doesn't decide.
+
+    The sum over pairs grows with the number of terms far faster than that over terms, so it is
+    divided by that number itself.
+    """
+    size = np.maximum(np.bincount(row, minlength=n), 1)
+    return size**-0.25, 1 / size
 
 
 def _logits(model: dict, row: np.ndarray, slot: np.ndarray, n: int) -> np.ndarray:
     linear, factors, squares = _sums(row, slot, n, model["weights"], model["vectors"])
-    x = _scale(row, n)
-    return model["bias"] + x * linear + 0.5 * x**2 * ((factors**2).sum(0) - squares)
+    single, double = _scale(row, n)
+    return model["bias"] + single * linear + 0.5 * double * ((factors**2).sum(0) - squares)
 
 
 def _chance(row: np.ndarray, slot: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
@@ -135,7 +140,7 @@ def _chance(row: np.ndarray, slot: np.ndarray, labels: np.ndarray, size: int) ->
 def fit(row: np.ndarray, slot: np.ndarray, labels: np.ndarray, steps: int = STEPS) -> dict:
     """Learn from the terms of labelled texts (0 or 1) by gradient steps, each over some of the texts in turn."""
     n, size = len(labels), SLOTS + _MEASURES * _LEVELS
-    scale = _scale(row, n)
+    single, double = _scale(row, n)
     used = np.flatnonzero(np.bincount(slot, minlength=size) >= LEAST_DOCUMENTS)
     chance, m = _chance(row, slot, labels, size)[used], len(used)
     place = np.full(size, -1)
@@ -145,19 +150,19 @@ def fit(row: np.ndarray, slot: np.ndarray, labels: np.ndarray, steps: int = STEP
     parts, turns = [], max(round(n / STEP_ROWS), 1)
     for turn in range(turns):
         own = row % turns == turn
-        parts.append((row[own] // turns, slot[own], labels[turn::turns], scale[turn::turns]))
+        parts.append((row[own] // turns, slot[own], labels[turn::turns], single[turn::turns], double[turn::turns]))
     share = np.clip(labels.mean() if n else 0.5, 1e-3, 1 - 1e-3)
     start = np.random.default_rng(3).normal(0, 0.05, FACTORS * m)
     values = np.concatenate([[np.log(share / (1 - share))], np.zeros(m), start])
     decay = np.concatenate([[0], DECAY + CHANCE_DECAY[0] * chance, np.tile(DECAY + CHANCE_DECAY[1] * chance, FACTORS)])
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1 if n else 1):
-        row, slot, truth, x = parts[step % turns]
+        row, slot, truth, x, x_pair = parts[step % turns]
         weights, vectors = values[1 : m + 1], values[m + 1 :].reshape(FACTORS, m)
         linear, factors, squares = _sums(row, slot, len(truth), weights, vectors)
-        logits = values[0] + x * linear + 0.5 * x**2 * ((factors**2).sum(0) - squares)
+        logits = values[0] + x * linear + 0.5 * x_pair * ((factors**2).sum(0) - squares)
         error = (1 / (1 + np.exp(-np.clip(logits, -500, 500))) - truth) / len(truth)
-        own = error * x**2
+        own = error * x_pair
         pull = np.bincount(slot, own[row], m)
         slopes = [np.bincount(slot, (own * f)[row], m) - pull * v for f, v in zip(factors, vectors)]
         slope = np.concatenate([[error.sum()], np.bincount(slot, (error * x)[row], m), *slopes]) + decay * values
@@ -170,13 +175,15 @@ def fit(row: np.ndarray, slot: np.ndarray, labels: np.ndarray, steps: int = STEP
     return {"bias": float(values[0]), "weights": weights, "vectors": vectors, "known": known}
 
 
-def _different(row: np.ndarray, slot: np.ndarray, n: int) -> np.ndarray:
-    """One text of each group of copies, told by four hash minima of their terms.
+def _different(row: np.ndarray, slot: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """One text for each label of each group of copies, told by four hash minima of their terms.
 
-    Copies would make every word they share look as telling as the label itself.
+    Copies would make every word they share look as telling as the label itself. Copies with
+    different labels tell most: only the words that changed can explain the label.
     """
     filled, starts = np.unique(row, return_index=True)
-    least = np.zeros((n, 4), dtype=np.uint64)
+    least = np.zeros((len(labels), 5), dtype=np.uint64)
+    least[:, 4] = labels
     for j in range(4 if len(row) else 0):
         least[filled, j] = np.minimum.reduceat(mix(slot.astype(np.uint64) + np.uint64((j + 1) << 32)), starts)
     return np.sort(np.unique(least, axis=0, return_index=True)[1])
@@ -206,12 +213,12 @@ def train(labelled: DataFrame, structure: bool = False, sample_rows: int = SAMPL
     lists = table.column("terms").combine_chunks()
     row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
     slot = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    kept = _different(row, slot, len(lists))
+    labels = table.column("label").to_numpy().astype(np.float64)
+    kept = _different(row, slot, labels)
     place = np.full(len(lists), -1)
     place[kept] = np.arange(len(kept))
     own = place[row] >= 0
-    labels = table.column("label").to_numpy().astype(np.float64)[kept]
-    return fit(place[row[own]], slot[own], labels) | {"structure": structure}
+    return fit(place[row[own]], slot[own], labels[kept]) | {"structure": structure}
 
 
 def probabilities(model: dict, texts: pa.Array) -> np.ndarray:

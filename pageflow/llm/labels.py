@@ -58,5 +58,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score as toxic; the others keep all their columns."""
+    """``docs`` without the documents that score as toxic; the others keep all their columns.
+
+    Null and empty texts score as texts without any known word. Repeated rows stay or go together.
+    """
     return factorization.keep_below(docs, _learn(docs, labels, "toxic", False), TOXIC_FROM)

@@ -56,8 +56,6 @@ class MergeTransducer:
         self._begin()
 
     def _begin(self) -> None:
-        if len(self.fitting) > MOST_PAIRS:
-            self.fitting.clear()
         self.states = [((0, UNKNOWN, 0),)]
         self.known = {self.states[0]: 0}
         self.moves: list[dict] = [{}]
@@ -88,6 +86,8 @@ class MergeTransducer:
                 before, x = x, self.parts[x][1]
             else:
                 before, y = y + 1, self.parts[y][0]
+        if len(self.fitting) >= MOST_PAIRS:
+            self.fitting.clear()
         self.fitting[a, b] = good
         return good
 

@@ -14,7 +14,8 @@ different word is encoded once for as long as it is remembered.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,11 @@ from pageflow.llm.merges import UNKNOWN, MergeTransducer
 from pageflow.llm.words import segments, slices, span_hashes
 
 SPACE = "▁"
-#: Words that a Python worker remembers before it begins anew.
-MOST_WORDS = 600_000
+#: Memory for the words that a Python worker remembers before it begins anew, and what each takes besides its ids.
+MOST_BYTES = 64_000_000
+WORD_BYTES = 250
+#: Text that is encoded at a time.
+BATCH_BYTES = 1 << 21
 
 
 def read_pieces(model_file: str) -> list[tuple[str, float, bool]]:
@@ -37,14 +41,25 @@ def read_pieces(model_file: str) -> list[tuple[str, float, bool]]:
     return [(model.id_to_piece(i), model.get_score(i), not x) for i, x in enumerate(special)]
 
 
-def _merged(symbols: list[str], ranks: dict[str, int]) -> list[str]:
+def _merged(symbols: Sequence[str], ranks: dict[str, int]) -> list[str]:
     """Join neighbours in order of rank, the leftmost of equals first, until none is left to join."""
-    symbols = list(symbols)
-    while True:
-        best = min(((ranks[a + b], i) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in ranks), default=None)
-        if best is None:
-            return symbols
-        symbols[best[1] : best[1] + 2] = [symbols[best[1]] + symbols[best[1] + 1]]
+    symbols, after, before = list(symbols), list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+    waiting = [(ranks[a + b], i, a + b) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in ranks]
+    heapify(waiting)
+    while waiting:
+        _, i, joined = heappop(waiting)
+        j = after[i]
+        if not symbols[i] or j == len(symbols) or symbols[i] + symbols[j] != joined:
+            continue  # one of the two has been joined with another neighbour since
+        symbols[i], symbols[j], after[i] = joined, "", after[j]
+        if after[i] < len(symbols):
+            before[after[i]] = i
+        for k in (before[i], i):
+            if k >= 0 and after[k] < len(symbols):
+                pair = symbols[k] + symbols[after[k]]
+                if pair in ranks:
+                    heappush(waiting, (ranks[pair], k, pair))
+    return [s for s in symbols if s]
 
 
 class SubwordCodec:
@@ -70,6 +85,7 @@ class SubwordCodec:
         for b in range(256):
             self.text_of[self.bytes_from + b] = bytes([b])
         self.known: dict[int, np.ndarray] = {}
+        self.held = 0  # bytes
 
     def _ids(self, word: str) -> list[int]:
         """The ids of one word, in which each space is already marked."""
@@ -97,16 +113,19 @@ class SubwordCodec:
         begins[rows[:-1][np.diff(rows) > 0]] = True
         keys = np.where(begins, ~keys, keys)  # a text's first word gets a space before it
         keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
-        new = []
-        for key, at in zip(keys.tolist(), first.tolist()):
-            if key not in self.known:
+        numbers = keys.tolist()
+        words, new = [self.known.get(key) for key in numbers], []
+        for i, at in enumerate(first.tolist()):
+            if words[i] is None:
                 word = " " * bool(begins[at]) + data[cuts[at] : cuts[at + 1]].tobytes().decode()
-                new.append((word.replace(" ", SPACE), key))
-        for word, key in sorted(new):  # in order, so that common beginnings are read once
-            self.known[key] = np.array(self._ids(word), dtype=np.int32)
-        words = [self.known[key] for key in keys.tolist()]
+                new.append((word.replace(" ", SPACE), i))
+        for word, i in sorted(new):  # in order, so that common beginnings are read once
+            words[i] = np.array(self._ids(word), dtype=np.int32)
+            if self.held > MOST_BYTES:
+                self.known.clear()
+                self.held = 0
+            self.known[numbers[i]] = words[i]
+            self.held += words[i].nbytes + WORD_BYTES
         return _gather(words, place, rows)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
@@ -142,7 +161,7 @@ def encode_and_decode(docs: DataFrame, model_file: str | None = None) -> DataFra
         # A Python worker keeps the shared value from task to task, and with it the codec and its words.
         kept = shared.value
         codec = kept["codec"] = kept.get("codec") or SubwordCodec(kept["pieces"])
-        for batch in slices(batches):
+        for batch in slices(batches, size=BATCH_BYTES):
             texts = batch.column("text")
             ids, bounds = codec.encode(texts)
             decoded = pa.array(codec.decode(ids, bounds), pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False))

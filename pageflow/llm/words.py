@@ -149,14 +149,14 @@ def runs_of_words(words: Words, k: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return mix(total), row, first
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``BATCH_BYTES`` of text, or one text."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of text, or one text."""
     for batch in batches:
         sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0)
         upto = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < batch.num_rows:
             done = upto[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(upto, done + BATCH_BYTES, side="right")))
+            to = max(at + 1, int(np.searchsorted(upto, done + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
