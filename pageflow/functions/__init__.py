@@ -16,7 +16,7 @@ from pageflow.functions.parse import (
     utc_text,
 )
 from pageflow.functions.text import ascii_trim, strip_text
-from pageflow.functions.urls import normalize_url, url_host, url_problem
+from pageflow.functions.urls import normalize_url, resolve_url, url_host, url_problem
 
 __all__ = [
     "ascii_trim",
@@ -30,6 +30,7 @@ __all__ = [
     "parse_timestamp",
     "rating_to_int",
     "remove_unit",
+    "resolve_url",
     "seconds_between",
     "strip_text",
     "url_host",

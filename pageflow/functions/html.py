@@ -316,6 +316,21 @@ class AllText(_Field):
         return [page.text(i) for i in self.sel.find_all(page, within)]
 
 
+@dataclass(frozen=True)
+class AllAttr(_Field):
+    """An attribute of every matching element that has it, in document order."""
+
+    sel: Sel
+    attr: str
+    scope: Scope | None = None
+    spark_type = ArrayType(StringType())
+    empty = ()
+
+    def compute(self, page, within):
+        attrs = (page.attrs[i] for i in self.sel.find_all(page, within))
+        return [a[self.attr] for a in attrs if self.attr in a]
+
+
 @dataclass(frozen=True)
 class AllChildAttr(_Field):
     """For every matching element, ``attr`` of its first ``child`` descendant (NULL if the

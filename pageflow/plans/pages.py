@@ -107,11 +107,11 @@ def observation_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return back.withColumn("poll_no", F.col("poll_no").cast("int"))
 
 
-def scraped_observations(pages: DataFrame) -> DataFrame:
-    """Typed, complete observations straight from status-200 weather pages."""
+def scraped_readings(pages: DataFrame) -> DataFrame:
+    """The typed measures of status-200 weather pages; NULL where absent or unreadable."""
     x = X.with_fields(X.keep_ok_responses(pages).select("page_id", "station_id", "fetched_at", "html"), X.WEATHER_FIELDS)
     c = F.col("x")
-    typed = x.select(
+    return x.select(
         "page_id",
         "station_id",
         F.date_trunc("second", "fetched_at").alias("date"),
@@ -121,7 +121,11 @@ def scraped_observations(pages: DataFrame) -> DataFrame:
             for name in ("humidity", "wind_speed")
         ],
     )
-    return typed.na.drop(how="any", subset=["temperature", "humidity", "wind_speed"])
+
+
+def scraped_observations(pages: DataFrame) -> DataFrame:
+    """Typed, complete observations straight from status-200 weather pages."""
+    return scraped_readings(pages).na.drop(how="any", subset=["temperature", "humidity", "wind_speed"])
 
 
 def scrape_and_load_weather(

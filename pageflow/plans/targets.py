@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pageflow.operators import links as L
 from pageflow.operators import targets as T
 from pageflow.session import new_run_dir
 from pageflow.sources import fetch as FT
-from pageflow.sources.tables import read_table
+from pageflow.sources.tables import PAGE_WORK, read_table, spread, table_path
 
 
 def _targets(spark, data_dir):
@@ -28,6 +32,25 @@ def duplicate_target_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.duplicate_urls(_targets(spark, data_dir))
 
 
+def discover_new_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """URLs that stored pages link to but the fetch list lacks.
+
+    They are written as ``<out>/fetch_targets.parquet``, in the form of the fetch list, so that
+    ``fetch_pages(spark, out)`` fetches them.
+    """
+    out = out_dir or new_run_dir(spark, "discover_new_targets")
+    columns = ["url", "fetched_at", "status", "html"]
+    tables = ("weather_pages", "catalog_pages", "site_pages")
+    pages = [spread(read_table(spark, data_dir, name).select(columns), PAGE_WORK) for name in tables]
+    new = L.new_urls(reduce(DataFrame.unionByName, pages), _targets(spark, data_dir))
+    text = F.lit(None).cast("string")
+    new.select(
+        F.xxhash64("url").alias("target_id"), "url", F.lit("site").alias("kind"), F.lit(None).cast("long").alias("station_id"),
+        text.alias("user_agent"), F.col("first_seen").alias("added_at"), F.lit(True).alias("active"), "linking_pages", "first_seen",
+    ).write.mode("overwrite").parquet(table_path(out, "fetch_targets"))
+    return read_table(spark, out, "fetch_targets").select("url", "linking_pages", "first_seen")
+
+
 def fetch_pages(
     spark: SparkSession,
     data_dir: str,
