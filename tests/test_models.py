@@ -5,11 +5,14 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pageflow.operators import cluster as K
 from pageflow.operators import forecast as FC
 from pageflow.plans import models
+from pageflow.sources.jdbc import embedded_database
+from pageflow.sources.tables import read_table
 
 CENTRES = [(5.0, 90.0, 40.0), (20.0, 60.0, 20.0), (35.0, 30.0, 5.0)]
 
@@ -120,3 +123,30 @@ def test_backtest_scores_the_forecast_against_naive_ones(spark):
         assert r.test_hours == 24
         assert r.mae_forecast < 0.05
         assert r.mae_forecast < r.mae_last_value and r.mae_forecast < r.mae_train_mean
+
+
+def test_stored_clusters_label_later_loads(spark, data_root, scratch):
+    # Made-up readings: the archive has three plain groups, the new rows lie elsewhere.
+    schema = "date timestamp, temperature float, humidity float, wind_speed float, station_id long"
+    archive = [(None, t + e, h, 5.0, 1) for t, h in ((0.0, 90.0), (20.0, 50.0), (40.0, 20.0)) for e in (-1.0, 1.0)]
+    archive += [(None, float("inf"), 1.0, 1.0, 1), (None, float("nan"), 1.0, 1.0, 1)]
+    models.learn_weather_clusters(spark.createDataFrame(archive, schema), f"{scratch}/centres")
+    new = spark.createDataFrame([(None, 100.0, 20.0, 5.0, 1), (None, 9.0, 80.0, 5.0, None), (None, float("inf"), 1.0, 1.0, 1)], schema)
+    for rows in (new, new.unionAll(new)):
+        found = {(r.temperature, r.prediction, r.centre_temperature, r.centre_humidity, r.centre_wind_speed) for r in models.label_with_clusters(rows, f"{scratch}/centres").collect()}
+        assert found == {(100.0, 2, 40.0, 20.0, 5.0), (9.0, 0, 0.0, 90.0, 5.0)}
+    with pytest.raises(ValueError, match="no usable observation"):
+        models.learn_weather_clusters(spark.createDataFrame(archive[-2:], schema), f"{scratch}/no-centres")
+    d, db = os.path.join(data_root, "sf0.001"), embedded_database("test_stored_clusters")
+    labelled = models.assign_weather_clusters(spark, d, f"{scratch}/centres", db)
+    assert labelled.count() == models._clusterable(spark, d).count()
+    assert {r[0] for r in labelled.select("centre_temperature").distinct().collect()} <= {0.0, 20.0, 40.0}
+
+
+def test_learnt_centres_are_the_means_of_the_archive_rows_nearest_to_them(spark, sf01, scratch):
+    archive = K.finite(read_table(spark, sf01, "weather_archive"))
+    models.learn_weather_clusters(archive, f"{scratch}/archive-centres")
+    labelled = models.label_with_clusters(archive, f"{scratch}/archive-centres")
+    names = [f"centre_{m}" for m in K.FEATURES]
+    for r in labelled.groupBy(*names).agg(*[F.avg(F.col(m).cast("double")).alias(m) for m in K.FEATURES]).collect():
+        assert sum((r[m] - r[f"centre_{m}"]) ** 2 for m in K.FEATURES) < 1e-6
