@@ -8,7 +8,7 @@ with ``DataFrame.transform``:
 - ``pageflow.operators``: relational building blocks (cleaning, extraction, reshaping,
   skew-safe sequence analysis, merges, clustering, forecasting).
 - ``pageflow.sources``: readers and writers (Parquet tables, CSV folders, JDBC,
-  versioned tables, the page fetcher).
+  the page fetcher).
 - ``pageflow.plans``: the named jobs, each a function of ``(spark, data_dir)``.
 - ``pageflow.streaming``: Structured Streaming versions of the ingest and cleaning jobs.
 """

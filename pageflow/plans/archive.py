@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pageflow.functions.parse import utc_day
 from pageflow.operators import merge as M
 from pageflow.operators.clean import clean_with_ingest
 from pageflow.session import cut_lineage, new_run_dir
-from pageflow.sources.tables import read_table, spread, table_path
-from pageflow.sources.versioned import VersionedTable
+from pageflow.sources.tables import path_exists, read_table, spread
 
 # Load time stamped on every row a merge writes.
 MERGE_LOADED_AT = dt.datetime(2026, 12, 15, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -31,21 +32,36 @@ def archive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.changes(read_table(spark, data_dir, "weather_archive"), merge_source(spark, data_dir))
 
 
-def merge_into(table: VersionedTable, source: DataFrame, loaded_at: dt.datetime = MERGE_LOADED_AT) -> DataFrame:
-    """Merge ``source``, worked out once, into the versioned ``table``; the new version replaces
-    the old one only once it is completely written."""
-    table.replace(M.upsert(table.read(), cut_lineage(source), loaded_at))
-    return table.read()
+def store_by_day(rows: DataFrame, path: str) -> None:
+    """Write archive rows to the table ``path``, replacing exactly the UTC days they fall in."""
+    by_day = rows.select(*M.ARCHIVE_COLUMNS, utc_day("date").alias("day")).hint("rebalance", "day")
+    by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
-def upsert_weather_archive(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
-    """Merge the cleaned observations into the archive and return the merged table.
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archive stored by day at ``path``."""
+    return spark.read.parquet(path).select(*M.ARCHIVE_COLUMNS)
 
-    The archive becomes a versioned table at ``table_root`` whose first version is the
-    stored archive as it is; the merge writes the second version.
+
+def merge_into(spark: SparkSession, path: str, source: DataFrame, loaded_at: dt.datetime = MERGE_LOADED_AT) -> DataFrame:
+    """Merge ``source`` into the archive stored by day at ``path``.
+
+    Only the days that ``source`` touches are read and rewritten. They are worked out completely
+    before Spark swaps them in, so a failed merge leaves the archive as it was.
+    """
+    source = cut_lineage(source)
+    days = [r["day"] for r in source.select(utc_day("date").alias("day")).distinct().collect()]
+    touched = spark.read.parquet(path).where(F.col("day").isin(days))
+    store_by_day(cut_lineage(M.upsert(touched, source, loaded_at)), path)
+    return read_archive(spark, path)
+
+
+def upsert_weather_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Merge the cleaned observations into the archive stored by day at ``path``, and return it.
+
+    Where nothing is stored yet, the archive of ``data_dir`` is first stored there as it is.
     """
-    root = table_root or new_run_dir(spark, "upsert_weather_archive") + "/weather_archive"
-    table = VersionedTable(spark, root)
-    if not table.exists():
-        table.adopt(table_path(data_dir, "weather_archive"))
-    return merge_into(table, merge_source(spark, data_dir))
+    path = path or new_run_dir(spark, "upsert_weather_archive") + "/weather_archive"
+    if not path_exists(spark, path):
+        store_by_day(read_table(spark, data_dir, "weather_archive"), path)
+    return merge_into(spark, path, merge_source(spark, data_dir))

@@ -62,9 +62,10 @@ def fetch_pages(
     """Fetch every validated target and store one snapshot row per request.
 
     The snapshots are written (partitioned by fetch day) before they are read, so a retried
-    task can never change rows that downstream jobs see.
+    task can never change rows that downstream jobs see. A run that stopped goes on where it was when
+    it is started again with the same ``out_dir``.
     """
     out = out_dir or new_run_dir(spark, "fetch_pages") + "/snapshots"
     kept, _ = T.validate_targets(_targets(spark, data_dir))
-    FT.store_snapshots(FT.fetch_pages(kept, transport, per_host_delay, lanes_per_host=lanes_per_host), out)
+    FT.fetch_and_store(kept, out, transport, per_host_delay, lanes_per_host)
     return FT.read_snapshots(spark, out)

@@ -1,2 +1 @@
-"""Readers and writers: stored Parquet tables, CSV folders, JDBC databases, versioned
-tables and the page fetcher."""
+"""Readers and writers: stored Parquet tables, CSV folders, JDBC databases and the page fetcher."""

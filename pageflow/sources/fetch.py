@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pageflow.functions.parse import utc_day
 from pageflow.functions.urls import url_host
+from pageflow.sources.tables import path_exists
 
 SNAPSHOT_SCHEMA = (
     "target_id long, url string, fetched_at timestamp, status int, html string, error string"
@@ -64,7 +65,11 @@ def decode_body(body: bytes, headers: dict) -> str:
     return body.decode("utf-8", "replace")
 
 
-def _fetch_batches(transport: Transport, delay: float, timeout: float):
+#: What a response carries over from its target, where the target has it.
+CARRIED = {"kind": "string", "station_id": "long"}
+
+
+def _fetch_batches(transport: Transport, delay: float, timeout: float, carried: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_hit: dict[str, float] = {}
         for pdf in batches:
@@ -83,9 +88,8 @@ def _fetch_batches(transport: Transport, delay: float, timeout: float):
                     error = f"{type(e).__name__}: {e}"
                 last_hit[lane] = time.monotonic()
                 out.append((target_id, url, fetched_at, status, html, error))
-            yield pd.DataFrame(out, columns=["target_id", "url", "fetched_at", "status", "html", "error"]).astype(
-                {"status": "Int32"}
-            )
+            found = pd.DataFrame(out, columns=["target_id", "url", "fetched_at", "status", "html", "error"]).astype({"status": "Int32"})
+            yield found.assign(**{name: pdf[name].to_numpy() for name in carried})
 
     return run
 
@@ -100,8 +104,8 @@ def fetch_pages(
 ) -> DataFrame:
     """GET every ``url`` of ``targets`` (with its ``user_agent`` header when set).
 
-    Returns the lazily evaluated snapshots (``SNAPSHOT_SCHEMA``); pass them to
-    ``store_snapshots`` before reading them. A host receives at most one request per
+    Returns the lazily evaluated snapshots (``SNAPSHOT_SCHEMA``, and the target's ``kind`` and
+    ``station_id`` where it has them); pass them to ``store_snapshots`` before reading them. A host receives at most one request per
     ``per_host_delay`` seconds (counted between requests that got a response).
 
     A host with many URLs can be split into ``lanes_per_host`` lanes (by a hash of the URL),
@@ -111,12 +115,13 @@ def fetch_pages(
     """
     spark = targets.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    t = targets.select("target_id", "url", "user_agent").withColumn("host", url_host("url"))
+    carried = [name for name in CARRIED if name in targets.columns]
+    t = targets.select("target_id", "url", "user_agent", *carried).withColumn("host", url_host("url"))
     lane = F.pmod(F.xxhash64("url"), F.lit(lanes_per_host))
     t = t.withColumn("lane", F.concat_ws("#", "host", lane.cast("string")))
     t = t.repartition(n, "lane").sortWithinPartitions("lane", "target_id")
-    batches = _fetch_batches(transport, per_host_delay * lanes_per_host, timeout)
-    return t.mapInPandas(batches, SNAPSHOT_SCHEMA)
+    batches = _fetch_batches(transport, per_host_delay * lanes_per_host, timeout, carried)
+    return t.mapInPandas(batches, ", ".join([SNAPSHOT_SCHEMA, *(f"{name} {CARRIED[name]}" for name in carried)]))
 
 
 def store_snapshots(snapshots: DataFrame, path: str) -> None:
@@ -129,3 +134,25 @@ def store_snapshots(snapshots: DataFrame, path: str) -> None:
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def fetch_and_store(
+    targets: DataFrame,
+    path: str,
+    transport: Transport = urllib_transport,
+    per_host_delay: float = 1.0,
+    lanes_per_host: int = 1,
+    slice_targets: int = 100_000,
+) -> None:
+    """Fetch ``targets`` into the snapshot table ``path``, about ``slice_targets`` at a time.
+
+    Each slice is stored before the next begins. URLs that the table already holds are passed over,
+    so a stopped run started again repeats at most the requests of one slice.
+    """
+    spark = targets.sparkSession
+    if path_exists(spark, path):
+        targets = targets.join(read_snapshots(spark, path).select("url"), "url", "left_anti")
+    slices = targets.count() // slice_targets + 1
+    own = F.pmod(F.xxhash64("url"), F.lit(slices))
+    for i in range(slices):
+        store_snapshots(fetch_pages(targets.where(own == i), transport, per_host_delay, lanes_per_host=lanes_per_host), path)

@@ -28,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``, wherever Spark's file systems keep it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 # Share of the cluster's cores below which a scan is spread before per-row work. Parsing
 # a page costs milliseconds per row, far more than shuffling it, so pages are spread
 # whenever the scan leaves cores idle; typing text costs about as much as shuffling it, so

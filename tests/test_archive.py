@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from pageflow.operators.merge import upsert
 from pageflow.plans import archive
-from pageflow.sources.versioned import VersionedTable
 from conftest import data_folder
 
 
@@ -19,9 +18,8 @@ def rows(df):
 def test_merge_twice_changes_nothing(spark, data_root, scratch):
     d = data_folder(data_root, "odd")
     root = f"{scratch}/archive-twice"
-    first = rows(archive.upsert_weather_archive(spark, d, table_root=root))
-    table = VersionedTable(spark, root)
-    again = rows(archive.merge_into(table, archive.merge_source(spark, d)))
+    first = rows(archive.upsert_weather_archive(spark, d, root))
+    again = rows(archive.merge_into(spark, root, archive.merge_source(spark, d)))
     assert first == again
 
 
@@ -55,30 +53,35 @@ def test_rows_outside_the_source_stay_exactly(spark, scratch):
     )
 
 
-def test_failed_replace_keeps_current_version(spark, scratch):
-    root = f"{scratch}/versioned"
-    table = VersionedTable(spark, root)
-    table.replace(spark.range(3))
-    before = rows(table.read())
+def stored_files(root):
+    return {os.path.join(at, f): os.path.getmtime(os.path.join(at, f)) for at, _, files in os.walk(root) for f in files if "day=" in at}
+
+
+def made_up(spark, *cells):
+    """Source rows of station 1: (day of September, temperature)."""
+    rows = [(1, dt.datetime(2026, 9, day, tzinfo=dt.timezone.utc), t, 2.0, 3.0) for day, t in cells]
+    return spark.createDataFrame(rows, "station_id long, date timestamp, temperature float, humidity float, wind_speed float")
+
+
+def test_merge_rewrites_only_the_days_it_touches(spark, scratch):
+    root = f"{scratch}/archive-days"
+    archive.store_by_day(made_up(spark, (1, 1.0), (2, 2.0), (3, 3.0)).withColumn("loaded_at", F.col("date")), root)
+    before = stored_files(root)
+    merged = archive.merge_into(spark, root, made_up(spark, (2, 20.0), (4, 40.0)))
+    assert sorted((r.date.day, r.temperature) for r in merged.collect()) == [(1, 1.0), (2, 20.0), (3, 3.0), (4, 40.0)]
+    after = stored_files(root)
+    assert {f for f in before if after.get(f) == before[f]} == {f for f in before if "day=2026-09-02" not in f}
+
+
+def test_failed_merge_leaves_the_archive_as_it_was(spark, scratch):
+    root = f"{scratch}/archive-failed"
+    archive.store_by_day(made_up(spark, (1, 1.0), (2, 2.0)).withColumn("loaded_at", F.col("date")), root)
+    before = rows(archive.read_archive(spark, root)), stored_files(root)
 
     def explode(x):
         raise RuntimeError("boom")
 
-    bad = spark.range(5).withColumn("x", F.udf(explode, "long")("id"))
-    with pytest.raises(Exception):
-        table.replace(bad)
-    assert rows(table.read()) == before
-    table.replace(spark.range(4))
-    assert len(rows(table.read())) == 4
-
-
-def test_losing_a_concurrent_commit_raises_and_keeps_the_winner(spark, scratch):
-    root = f"{scratch}/versioned-race"
-    a, b = VersionedTable(spark, root), VersionedTable(spark, root)
-    a.replace(spark.range(2))
-    b_entries = b._entries()
-    a.replace(spark.range(3))
-    b._entries = lambda: b_entries  # b still believes version 1 is free
+    bad = made_up(spark, (1, 10.0), (2, 20.0)).withColumn("temperature", F.udf(explode, "float")("temperature"))
     with pytest.raises(Exception):
-        b.replace(spark.range(5))
-    assert len(rows(a.read())) == 3
+        archive.merge_into(spark, root, bad)
+    assert (rows(archive.read_archive(spark, root)), stored_files(root)) == before
