@@ -59,9 +59,11 @@ def merge_into(spark: SparkSession, path: str, source: DataFrame, loaded_at: dt.
 def upsert_weather_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Merge the cleaned observations into the archive stored by day at ``path``, and return it.
 
-    Where nothing is stored yet, the archive of ``data_dir`` is first stored there as it is.
+    Where nothing is stored yet, the archive of ``data_dir`` is merged and stored there in one step.
     """
     path = path or new_run_dir(spark, "upsert_weather_archive") + "/weather_archive"
-    if not path_exists(spark, path):
-        store_by_day(read_table(spark, data_dir, "weather_archive"), path)
-    return merge_into(spark, path, merge_source(spark, data_dir))
+    source = merge_source(spark, data_dir)
+    if path_exists(spark, path):
+        return merge_into(spark, path, source)
+    store_by_day(M.upsert(read_table(spark, data_dir, "weather_archive"), cut_lineage(source), MERGE_LOADED_AT), path)
+    return read_archive(spark, path)
