@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pageflow.functions.parse import parse_timestamp, seconds_between, utc_day
 from pageflow.operators import clean as C
 from pageflow.operators.joins import broadcast_if_small
-from pageflow.operators.sequence import assign_runs, range_window, time_bucket, wide_gaps
+from pageflow.operators.sequence import range_window, run_totals, time_bucket, wide_gaps
 from pageflow.session import new_run_dir
 from pageflow.sources.tables import read_table, spread
 
@@ -165,7 +165,6 @@ def repeated_reading_runs(spark: SparkSession, data_dir: str, min_readings: int
     """Stretches of at least ``min_readings`` consecutive rows of a station with the same
     temperature, humidity and wind speed (a stuck sensor or a cached page)."""
     rows = _clean_per_line(spark, data_dir)
-    measures = ["temperature", "humidity", "wind_speed"]
 
     def differs(prev, cur):
         return ~(
@@ -174,29 +173,20 @@ def repeated_reading_runs(spark: SparkSession, data_dir: str, min_readings: int
             & (prev["wind_speed"] == cur["wind_speed"])
         )
 
-    runs = assign_runs(
+    runs = run_totals(
         rows,
         key=["station_id"],
         order=["date", "source_file", "line_no"],
-        fields=measures,
         breaks=differs,
         bucket=time_bucket("date", BUCKET_SECONDS),
+        sums={"readings": F.lit(1)},
     )
-    agg = runs.groupBy("station_id", "run_start").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.max("date").alias("run_end"),
-        F.min("temperature").alias("temperature"),
-        F.min("humidity").alias("humidity"),
-        F.min("wind_speed").alias("wind_speed"),
-    )
-    return agg.where(F.col("readings") >= min_readings).select(
+    return runs.where(F.col("readings") >= min_readings).select(
         "station_id",
-        F.col("run_start.date").alias("run_start"),
-        "run_end",
+        F.col("first.date").alias("run_start"),
+        F.col("last.date").alias("run_end"),
         "readings",
-        "temperature",
-        "humidity",
-        "wind_speed",
+        *[F.col(f"first.{m}").alias(m) for m in C.MEASURES],
     )
 
 

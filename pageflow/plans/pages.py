@@ -15,9 +15,10 @@ from pageflow.functions.urls import url_host
 from pageflow.operators import extract as X
 from pageflow.operators import polls as P
 from pageflow.operators.clean import UNITS
+from pageflow.operators.joins import broadcast_if_small
 from pageflow.operators.reshape import fill_missing
 from pageflow.operators.sequence import neighbour_rows, time_bucket
-from pageflow.session import new_run_dir
+from pageflow.session import cut_lineage, new_run_dir
 from pageflow.sources.csv import csv_scan, csv_sink, text_schema
 from pageflow.sources.jdbc import Database, embedded_database, jdbc_scan_split, jdbc_sink
 from pageflow.sources.tables import PAGE_WORK, read_table, spread
@@ -77,14 +78,12 @@ OBSERVATION_LOG_COLUMNS = ("url", "poll_no", "date", "temperature", "humidity",
 def observation_log_rows(pages: DataFrame, max_polls: int = 10) -> DataFrame:
     """Raw observation lines of each URL's bounded polling run (stops at the first failure).
 
-    Only the kept polls (at most ``max_polls`` per URL) are joined back to their markup and
-    parsed. The kept set is small, so adaptive execution broadcasts it at runtime and the page
-    bodies are not shuffled; if it is not small, both sides are shuffled by page id.
+    The ids of the kept polls (at most ``max_polls`` per URL) are stored first. If they are few
+    enough they go to every task, and page bodies are parsed where they lie; else both sides are
+    shuffled by page id.
     """
-    kept = P.polls_until_failure(pages, max_polls)
-    bodies = spread(pages.select("page_id", "html"), PAGE_WORK).join(
-        kept.select("page_id", "url", "fetched_at", "poll_no"), "page_id"
-    )
+    kept = cut_lineage(P.polls_until_failure(pages, max_polls).select("page_id", "url", "fetched_at", "poll_no"))
+    bodies = spread(pages.select("page_id", "html"), PAGE_WORK).join(broadcast_if_small(kept), "page_id")
     x = X.with_fields(bodies, X.WEATHER_FIELDS)
     t = X.weather_texts(F.col("x"))
     lines = x.select(
@@ -283,9 +282,11 @@ def catalog_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("url", "title", "page_id", "fetched_at", F.col("first.price_pounds").alias("price"))
         .where(F.col("price").isNotNull())
     )
-    pairs = neighbour_rows(per_fetch, ["url", "title"], ["fetched_at", "page_id"], time_bucket("fetched_at", 86_400))
+    changed = neighbour_rows(
+        per_fetch, ["url", "title"], ["fetched_at", "page_id"], time_bucket("fetched_at", 86_400),
+        wanted=lambda prev, cur: prev["price"] != cur["price"],
+    )
     prev, cur = F.col("prev"), F.col("cur")
-    changed = pairs.where(prev["price"] != cur["price"])
     return changed.select(
         "url",
         "title",
