@@ -144,22 +144,6 @@ def reject_reason() -> Column:
     return expr
 
 
-def split_rejects(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into (clean rows, rejected rows with ``reject_field``).
-
-    Both come from the same typed projection; together they hold every input row.
-    """
-    typed = with_typed(raw).withColumn("reject_field", reject_reason())
-    kept = typed.where(F.col("reject_field").isNull()).select(
-        *[F.col(f"t_{c}").alias(c) if c in FIELDS else F.col(c) for c in CLEAN_COLUMNS]
-    )
-    rejected = typed.where(F.col("reject_field").isNotNull()).select(
-        "source_file", "line_no", "station_id", "date", "temperature", "humidity", "wind_speed",
-        "reject_field",
-    )
-    return kept, rejected
-
-
 def dedupe_exact(df: DataFrame) -> DataFrame:
     """One row per distinct row, all columns compared and NULLs equal.
 

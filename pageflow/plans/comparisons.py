@@ -1,4 +1,4 @@
-"""Jobs that set one source beside another: forecasts and readings, pages and landed lines, shops."""
+"""Jobs that set one source beside another: forecasts and readings, pages and landed lines, shops, stations."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from pageflow.functions.urls import url_host
 from pageflow.operators import extract as X
 from pageflow.operators.clean import MEASURES, UNITS, clean_observations, type_observations
 from pageflow.operators.joins import broadcast_if_small
+from pageflow.operators.nearby import nearby_pairs
 from pageflow.plans.pages import scraped_readings
+from pageflow.session import cut_lineage
 from pageflow.sources.tables import PAGE_WORK, read_table, spread
 
 _HOUR_US = 3600 * 1_000_000
@@ -123,3 +125,41 @@ def shop_prices(pages: DataFrame) -> DataFrame:
 def compare_shop_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each shop asks for items that others list too, beside the lowest price."""
     return shop_prices(spread(read_table(spark, data_dir, "catalog_pages"), PAGE_WORK))
+
+
+# ---------------------------------------------------------------- stations
+
+
+def neighbour_bias(stations: DataFrame, means: DataFrame, max_km: float) -> DataFrame:
+    """Per station: neighbours within ``max_km``, hours with a mean temperature, hours compared, and
+    the mean and mean absolute difference from the neighbours' average in the same hour.
+
+    ``means`` holds ``(station_id, hour, mean)``. An hour is compared if the station and at least
+    one neighbour have a mean for it.
+    """
+    pairs = cut_lineage(nearby_pairs(stations, "station_id", max_km))
+    around = pairs.join(means.withColumnRenamed("station_id", "neighbour"), "neighbour")
+    around = around.groupBy("station_id", "hour").agg(F.avg("mean").alias("around"))
+    difference = F.col("mean") - F.col("around")
+    compared = means.join(around, ["station_id", "hour"], "left").groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count("around").alias("compared_hours"),
+        F.avg(difference).alias("mean_difference"),
+        F.avg(F.abs(difference)).alias("mean_abs_difference"),
+    )
+    counts = pairs.groupBy("station_id").agg(F.count(F.lit(1)).alias("neighbours"))
+    out = stations.select("station_id").join(counts, "station_id", "left").join(compared, "station_id", "left")
+    number = [F.coalesce(c, F.lit(0)).alias(c) for c in ("neighbours", "hours", "compared_hours")]
+    return out.select("station_id", *number, "mean_difference", "mean_abs_difference")
+
+
+def station_bias_by_neighbours(spark: SparkSession, data_dir: str, max_km: float = 200.0) -> DataFrame:
+    """How far each station's hourly temperatures lie from those measured nearby, so that
+    thermometers reading too high or too low stand out."""
+    stations = read_table(spark, data_dir, "stations")
+    rows = clean_observations(spread(read_table(spark, data_dir, "raw_observations"))).where(_finite(F.col("temperature")))
+    rows = rows.select("source_file", "line_no", "station_id", "date", "temperature").distinct()
+    rows = rows.join(broadcast_if_small(stations.select("station_id")), "station_id", "left_semi")
+    hour = F.floor(F.unix_micros("date") / _HOUR_US).alias("hour")
+    means = cut_lineage(rows.groupBy("station_id", hour).agg(F.avg("temperature").alias("mean")))
+    return neighbour_bias(stations, means, max_km)

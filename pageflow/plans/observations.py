@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pageflow.functions.parse import parse_timestamp, seconds_between, utc_day
 from pageflow.operators import clean as C
 from pageflow.operators.joins import broadcast_if_small
+from pageflow.operators.nearest import fill_from_nearest
 from pageflow.operators.sequence import range_window, run_totals, time_bucket, wide_gaps
-from pageflow.session import new_run_dir
 from pageflow.sources.tables import read_table, spread
 
 # Width of the time buckets that split one station's history across tasks.
@@ -55,14 +55,16 @@ def measure_null_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.null_causes(_raw(spark, data_dir))
 
 
-def quarantine_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write clean rows to ``<out>/clean`` and rejected lines, with the first failing field,
-    to ``<out>/quarantine``; return the quarantine table."""
-    out = out_dir or new_run_dir(spark, "quarantine_observations")
-    kept, rejected = C.split_rejects(_raw(spark, data_dir))
-    kept.write.mode("overwrite").parquet(f"{out}/clean")
-    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+def fill_missing_measures(spark: SparkSession, data_dir: str, max_seconds: int = 60) -> DataFrame:
+    """Observation lines with all three measures, missing ones taken from the station's reading
+    nearest in time, so that one missing field doesn't cost the whole line."""
+    typed = C.type_observations(_raw(spark, data_dir)).select("source_file", "line_no", "station_id", *C.FIELDS)
+    some = F.lit(False)
+    for name in C.MEASURES:
+        some = some | (F.col(name).isNotNull() & ~F.isnan(name))
+    rows = typed.where(F.col("date").isNotNull() & some).distinct()
+    filled = fill_from_nearest(rows, "station_id", "date", C.MEASURES, ["source_file", "line_no"], max_seconds)
+    return C.drop_incomplete(filled)
 
 
 def dedupe_raw_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageflow.functions.urls import normalize_url, url_server
 from pageflow.operators import links as L
 from pageflow.operators import targets as T
+from pageflow.operators.sequence import rank_rows
 from pageflow.session import new_run_dir
 from pageflow.sources import fetch as FT
 from pageflow.sources.tables import PAGE_WORK, read_table, spread, table_path
@@ -51,6 +53,25 @@ def discover_new_targets(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_table(spark, out, "fetch_targets").select("url", "linking_pages", "first_seen")
 
 
+def plan_fetch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every usable target with the second of the run at which to request it.
+
+    Each host gets one request a second: first the URLs never fetched, then those fetched longest
+    ago. The plan is written as ``<out>/fetch_targets.parquet``, so ``fetch_pages(spark, out)`` reads it.
+    """
+    out = out_dir or new_run_dir(spark, "plan_fetch_run")
+    tables = ("weather_pages", "catalog_pages", "site_pages")
+    polls = reduce(DataFrame.unionByName, [read_table(spark, data_dir, name).select("url", "fetched_at") for name in tables])
+    # Few of the polled URLs differ, so each is normalised once.
+    last = polls.groupBy("url").agg(F.max("fetched_at").alias("at"))
+    last = last.groupBy(normalize_url("url").alias("url")).agg(F.max("at").alias("last_fetched_at"))
+    kept, _ = T.validate_targets(_targets(spark, data_dir))
+    known = kept.join(last, "url", "left").withColumn("host", url_server("url"))
+    plan = rank_rows(known, "host", [F.col("last_fetched_at").asc_nulls_first(), F.col("target_id").asc()], "start_s")
+    plan.withColumn("active", F.lit(True)).write.mode("overwrite").parquet(table_path(out, "fetch_targets"))
+    return read_table(spark, out, "fetch_targets").select(*T.TARGET_COLUMNS, "host", "last_fetched_at", "start_s")
+
+
 def fetch_pages(
     spark: SparkSession,
     data_dir: str,

@@ -34,6 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def finished_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The values of ``<path>/<column>=<number>`` whose folders Spark has written to the end."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{column}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
+
+
 # Share of the cluster's cores below which a scan is spread before per-row work. Parsing
 # a page costs milliseconds per row, far more than shuffling it, so pages are spread
 # whenever the scan leaves cores idle; typing text costs about as much as shuffling it, so
