@@ -1,9 +1,10 @@
 """Order MinHash fingerprints: how alike two texts are, the order of their parts included.
 
-A text's parts are its words, or its characters where words would be longer than 20 characters on
-average; every part with the one before it is a k-mer. K-mers that occur again count as different ones, by the number of their occurrence. Each of
-the fingerprint's places takes the smallest two hashes of its share of the k-mers, puts them in
-the order in which they stand in the text, and hashes the two together. Two texts agree on a place
+A text's parts are its words; a word of more than 20 characters, as in scripts without spaces, counts
+as its single characters. Every part with the one before it is a k-mer. K-mers that occur again
+count as different ones, by the number of their occurrence. Each of the fingerprint's places takes
+the smallest two hashes of its share of the k-mers, puts them in the order in which they stand in
+the text, and hashes the two together. Two texts agree on a place
 if they share these k-mers and have them in the same order, so moved passages lower the likeness,
 which plain MinHash doesn't see. That follows the edit distance.
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pageflow.llm.columns import once
 from pageflow.session import cut_lineage
 
-LONGEST_WORDS = 20
+LONGEST_WORD = 20
 PLACES = 64
 #: The code below looks two k-mers back, so it holds for two only.
 PER_PLACE = 2
@@ -72,8 +73,9 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     own = rows.columns
     whole = F.coalesce(text, F.lit(""))
     rows = once(rows, _words=F.when(whole == "", F.array().cast("array<string>")).otherwise(F.split(whole, " ")))
-    by_character = F.length(whole) > LONGEST_WORDS * F.size("_words")
-    rows = once(rows, _parts=F.when(by_character, F.split(whole, "")).otherwise(F.col("_words"))).drop("_words")
+    cut = F.flatten(F.transform("_words", lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w))))
+    some_long = F.exists("_words", lambda w: F.length(w) > LONGEST_WORD)
+    rows = once(rows, _parts=F.when(some_long, cut).otherwise(F.col("_words"))).drop("_words")
     kmers = F.transform("_parts", lambda x, i: _packed(F.xxhash64(x, F.get("_parts", i - 1)), i))
     rows = once(rows, _kmers=F.sort_array(kmers)).drop("_parts")
 
