@@ -17,6 +17,7 @@ from pageflow.functions.html import (
     Scope,
     Sel,
     TableRows,
+    extract,
     parse_page,
 )
 from pageflow.plans import pages as P
@@ -180,3 +181,12 @@ def test_stock_by_host_matches_tree_reading(spark, data_root):
                 e[2] = (e[2] or 0) + int(m.group(1))
     got = {r.host: [r.items, r.in_stock, r.units_available] for r in P.catalog_stock_by_host(spark, d).collect()}
     assert got == expected
+
+
+def test_pages_reach_python_a_few_at_a_time(spark):
+    """Arrow batches would hold thousands of pages in each task."""
+    pages = spark.range(0, 250, 1, 1).selectExpr("id", "concat('<p>', id, '</p>') as html")
+    x = pages.select("id", extract("html", {"text": FirstText(Sel("p"))})["text"].alias("text"))
+    plan = x._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+    assert [(r.id, r.text) for r in x.orderBy("id").collect()] == [(i, str(i)) for i in range(250)]
