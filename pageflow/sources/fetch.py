@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import socket
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -65,6 +67,20 @@ def decode_body(body: bytes, headers: dict) -> str:
     return body.decode("utf-8", "replace")
 
 
+def never_sent(url: str, error: Exception) -> bool:
+    """Whether a request failed because its host's name has no address.
+
+    The name is looked up again, as a host may also have answered with a redirect to an unknown one.
+    """
+    if not isinstance(getattr(error, "reason", error), socket.gaierror):
+        return False
+    try:
+        socket.getaddrinfo(urllib.parse.urlsplit(url).hostname, None)
+    except socket.gaierror:
+        return True
+    return False
+
+
 #: What a response carries over from its target, where the target has it.
 CARRIED = {"kind": "string", "station_id": "long"}
 
@@ -81,12 +97,15 @@ def _fetch_batches(transport: Transport, delay: float, timeout: float, carried:
                 headers = {"User-Agent": agent} if isinstance(agent, str) else {}
                 fetched_at = dt.datetime.now(dt.timezone.utc)
                 status = html = error = None
+                sent = True
                 try:
                     status, resp_headers, body = transport(url, headers, timeout)
                     html = decode_body(body, resp_headers)
                 except Exception as e:  # no response: keep the row with its error
                     error = f"{type(e).__name__}: {e}"
-                last_hit[lane] = time.monotonic()
+                    sent = not never_sent(url, e)
+                if sent:
+                    last_hit[lane] = time.monotonic()
                 out.append((target_id, url, fetched_at, status, html, error))
             found = pd.DataFrame(out, columns=["target_id", "url", "fetched_at", "status", "html", "error"]).astype({"status": "Int32"})
             yield found.assign(**{name: pdf[name].to_numpy() for name in carried})
@@ -106,7 +125,8 @@ def fetch_pages(
 
     Returns the lazily evaluated snapshots (``SNAPSHOT_SCHEMA``, and the target's ``kind`` and
     ``station_id`` where it has them); pass them to ``store_snapshots`` before reading them. A host receives at most one request per
-    ``per_host_delay`` seconds (counted between requests that got a response).
+    ``per_host_delay`` seconds. A request whose host's name has no address never reaches a host, so
+    no pause follows it.
 
     A host with many URLs can be split into ``lanes_per_host`` lanes (by a hash of the URL),
     each its own task; every lane then waits ``lanes_per_host`` times as long between its
