@@ -6,6 +6,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.util import PythonEvalType
 
 import naive_html as N
 from pageflow.functions.html import (
@@ -183,10 +184,10 @@ def test_stock_by_host_matches_tree_reading(spark, data_root):
     assert got == expected
 
 
-def test_pages_reach_python_a_few_at_a_time(spark):
-    """Arrow batches would hold thousands of pages in each task."""
-    pages = spark.range(0, 250, 1, 1).selectExpr("id", "concat('<p>', id, '</p>') as html")
-    x = pages.select("id", extract("html", {"text": FirstText(Sel("p"))})["text"].alias("text"))
-    plan = x._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
-    assert [(r.id, r.text) for r in x.orderBy("id").collect()] == [(i, str(i)) for i in range(250)]
+def test_pages_become_texts_one_at_a_time(spark):
+    """A pandas function would get all pages of an Arrow batch as texts at once."""
+    pages = spark.range(0, 250, 1, 1).selectExpr("id", "if(id % 100 = 7, null, concat('<p>', id, '</p>')) as html")
+    x = pages.select("id", extract("html", {"text": FirstText(Sel("p")), "all": AllText(Sel("p"))}).alias("x")).select("id", "x.*")
+    assert f"], {PythonEvalType.SQL_SCALAR_ARROW_UDF}" in x._jdf.queryExecution().executedPlan().toString()
+    expected = [(i, None, []) if i % 100 == 7 else (i, str(i), [str(i)]) for i in range(250)]
+    assert [tuple(r) for r in x.orderBy("id").collect()] == expected
