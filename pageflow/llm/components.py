@@ -25,10 +25,12 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Links point from the larger node to the smaller, as large-star leaves them."""
-    moved = _with_smallest(links).filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = links.groupBy("u").agg(F.min("v").alias("v"))
-    return moved.union(own).distinct()
+    """Links point from the larger node to the smaller, as large-star leaves them.
+
+    The link to the smallest neighbour stays; the other neighbours are linked with that one.
+    """
+    moved = F.when(F.col("v") > F.col("m"), F.col("v")).otherwise(F.col("u"))
+    return _with_smallest(links).select(moved.alias("u"), F.col("m").alias("v")).distinct()
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
@@ -43,7 +45,7 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     )
     seen = None
     while True:
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = cut_lineage(_small_star(_large_star(links)), tasks_per_core=2)
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen or state[0] == 0:
             break

@@ -33,6 +33,8 @@ MOST_DIFFERENT_BITS = 37
 #: Buckets up to this size are compared as pairs of rows, larger ones in blocks of so many sets.
 SMALL_BUCKET = 32
 BLOCK_SETS = 1024
+#: Stored steps have no more partitions than this for each core.
+TASKS_PER_CORE = 4
 
 _FACTORS = np.random.default_rng(23).integers(0, 2**63, (2, MINIMA), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WEIGHTS = np.random.default_rng(29).integers(0, 2**63, BAND_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -178,19 +180,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = signed.filter("set_id is not null").groupBy("set_id").agg(
         F.first("bands").alias("bands"), F.first("bits_a").alias("bits_a"), F.first("bits_b").alias("bits_b")
     )
-    members = nodes.select("set_id", "bits_a", "bits_b", F.explode("bands").alias("band"))
+    # Every set meets its buckets by id alone, in one shuffle; only sets that share a bucket bring their bits.
+    placed = nodes.select("set_id", F.explode("bands").alias("band")).repartition("band")
     buckets = (
-        members.groupBy("band")
-        .agg(
-            F.min("set_id").alias("hub"),
-            F.max("set_id").alias("last"),
-            F.min_by("bits_a", "set_id").alias("hub_bits_a"),
-            F.min_by("bits_b", "set_id").alias("hub_bits_b"),
-        )
+        placed.groupBy("band")
+        .agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
         .filter("hub != last")
         .drop("last")
     )
-    members = cut_lineage(members.join(buckets, "band"))
+    members = cut_lineage(placed.join(buckets, "band").join(nodes.select("set_id", "bits_a", "bits_b"), "set_id"), TASKS_PER_CORE)
 
     # One text for each set in a bucket gives the set in full.
     ids = members.select("set_id").distinct()
@@ -204,11 +202,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         keyed.join(sources, keyed["doc_id"].eqNullSafe(sources["_id"]) & (keyed["text_key"] == sources["_key"]))
         .select("set_id", "text")
         .mapInArrow(_full_sets, "set_id long, shingles array<long>")
-        .dropDuplicates(["set_id"])
+        .dropDuplicates(["set_id"]),
+        TASKS_PER_CORE,
     )
 
-    hubs = members.filter("set_id != hub").filter(_bits_agree("", "hub_"))
-    links = cut_lineage(_confirmed(hubs.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), sets))
+    hub_bits = members.filter("set_id = hub").select("hub", F.col("bits_a").alias("hub_bits_a"), F.col("bits_b").alias("hub_bits_b"))
+    near_hubs = (
+        members.filter("set_id != hub")
+        .select("set_id", "hub", "bits_a", "bits_b")
+        .distinct()
+        .join(hub_bits.dropDuplicates(["hub"]), "hub")
+        .filter(_bits_agree("", "hub_"))
+    )
+    links = cut_lineage(_confirmed(near_hubs.select(F.col("set_id").alias("a"), F.col("hub").alias("b")), sets), TASKS_PER_CORE)
     found = connected_components(links, "a", "b")
 
     # What the hubs left apart: candidates in the same bucket, but not yet in one component.
@@ -218,7 +224,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = placed.groupBy("band").agg(
         F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")
     )
-    placed = cut_lineage(placed.join(mixed.filter("x != y").select("band", "members"), "band"))
+    placed = cut_lineage(placed.join(mixed.filter("x != y").select("band", "members"), "band"), TASKS_PER_CORE)
     small = placed.filter(F.col("members") <= SMALL_BUCKET)
     one, other = small.alias("one"), small.alias("other")
     rest = (
@@ -233,8 +239,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     large = _links_in_blocks(placed.filter(F.col("members") > SMALL_BUCKET), sets)
-    more = cut_lineage(_confirmed(rest, sets).union(large))
-    found = connected_components(links.union(more), "a", "b")
+    more = cut_lineage(_confirmed(rest, sets).union(large), TASKS_PER_CORE)
+    found = connected_components(found.union(more), "node", "component")  # found components are links already
 
     labels = (
         signed.filter("set_id is not null")

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from pageflow.llm import near_dedup
+from pageflow.llm import components, near_dedup
 from pageflow.llm.components import connected_components
+from pageflow.session import cut_lineage
 
 
 def shingles(text):
@@ -64,3 +65,25 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
     assert found == {i: 0 for i in range(61)} | {100: 100, 101: 100}
+
+
+def test_component_steps_are_stored_in_few_partitions(spark, monkeypatch):
+    """Hundreds of nearly empty partitions would each leave files in every later shuffle."""
+    stored = []
+
+    def store(df, *args, **named):
+        stored.append(cut_lineage(df, *args, **named))
+        return stored[-1]
+
+    monkeypatch.setattr(components, "cut_lineage", store)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links = spark.createDataFrame([(1, 2), (2, 3), (8, 9)], "a long, b long")
+        found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == {1: 1, 2: 1, 3: 1, 8: 8, 9: 8}
+    assert max(df.rdd.getNumPartitions() for df in stored) <= 2 * spark.sparkContext.defaultParallelism
