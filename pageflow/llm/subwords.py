@@ -8,12 +8,14 @@ it: the ids before it are settled and given out, and their places are forgotten.
 The vocabulary's rank order decides between ways: pieces merge in order of rank, so a way is valid
 if no merge across two of its pieces comes before their own (see ``merges``). That gives the ids
 of the ``sentencepiece`` library for its BPE models. No piece goes on past a word's end, so each
-different word is encoded once for as long as it is remembered.
+different word is encoded once for as long as it is remembered. Words are remembered in plain arrays,
+as most of them are rare: what counts is how many fit.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
 
@@ -27,7 +29,7 @@ from pageflow.llm.words import segments, slices, span_hashes
 SPACE = "▁"
 #: Memory for the words that a Python worker remembers before it begins anew, and what each takes besides its ids.
 MOST_BYTES = 64_000_000
-WORD_BYTES = 250
+WORD_BYTES = 16
 #: Text that is encoded at a time.
 BATCH_BYTES = 1 << 21
 
@@ -81,11 +83,15 @@ class SubwordCodec:
                     ranks[piece] = -score
         self.transducer = MergeTransducer(vocabulary, any_pair=True)
         self.place_ids = [self.ids[token] for token, _ in vocabulary]
-        self.text_of = [p.replace(SPACE, " ").encode() if ok else b"" for p, _, ok in pieces]
+        text_of = [p.replace(SPACE, " ").encode() if ok else b"" for p, _, ok in pieces]
         for b in range(256):
-            self.text_of[self.bytes_from + b] = bytes([b])
-        self.known: dict[int, np.ndarray] = {}
-        self.held = 0  # bytes
+            text_of[self.bytes_from + b] = bytes([b])
+        self.piece_bytes = np.frombuffer(b"".join(text_of), dtype=np.uint8)
+        self.piece_sizes = np.array([len(t) for t in text_of], dtype=np.int32)
+        self.piece_starts = (np.cumsum(self.piece_sizes) - self.piece_sizes).astype(np.int32)
+        # The words remembered: their hashes in order, where the ids of each start in ``held``, and how many they are.
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.starts = self.sizes = self.held = np.zeros(0, dtype=np.int32)
 
     def _ids(self, word: str) -> list[int]:
         """The ids of one word, in which each space is already marked."""
@@ -113,37 +119,53 @@ class SubwordCodec:
         begins[rows[:-1][np.diff(rows) > 0]] = True
         keys = np.where(begins, ~keys, keys)  # a text's first word gets a space before it
         keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        numbers = keys.tolist()
-        words, new = [self.known.get(key) for key in numbers], []
-        for i, at in enumerate(first.tolist()):
-            if words[i] is None:
-                word = " " * bool(begins[at]) + data[cuts[at] : cuts[at + 1]].tobytes().decode()
-                new.append((word.replace(" ", SPACE), i))
-        for word, i in sorted(new):  # in order, so that common beginnings are read once
-            words[i] = np.array(self._ids(word), dtype=np.int32)
-            if self.held > MOST_BYTES:
-                self.known.clear()
-                self.held = 0
-            self.known[numbers[i]] = words[i]
-            self.held += words[i].nbytes + WORD_BYTES
-        return _gather(words, place, rows)
+        at = np.searchsorted(self.known, keys)
+        old = np.zeros(len(keys), dtype=bool)
+        inside = at < len(self.known)
+        old[inside] = self.known[at[inside]] == keys[inside]
+        starts, sizes = np.zeros(len(keys), dtype=np.int32), np.zeros(len(keys), dtype=np.int32)
+        starts[old], sizes[old] = self.starts[at[old]], self.sizes[at[old]]
+
+        new, raw = np.flatnonzero(~old), data.tobytes()
+        froms = first[new]
+        spans = zip(begins[froms].tolist(), cuts[froms].tolist(), cuts[froms + 1].tolist(), new.tolist())
+        words = sorted(((" " * begin + raw[a:b].decode()).replace(" ", SPACE), i) for begin, a, b, i in spans)
+        fresh, ends = array("i"), []
+        for word, _ in words:  # in order, so that common beginnings are read once
+            fresh.extend(self._ids(word))
+            ends.append(len(fresh))
+        order = np.array([i for _, i in words], dtype=np.int64)
+        sizes[order] = np.diff(ends, prepend=0)
+        starts[order] = len(self.held) + np.array(ends, dtype=np.int64) - sizes[order]
+        held = np.concatenate([self.held, np.array(fresh, dtype=np.int32)])
+        self._remember(keys, starts, sizes, held, new, at[new])
+        return _gather(held, starts, sizes, place, rows)
+
+    def _remember(self, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray, held: np.ndarray, new: np.ndarray, at: np.ndarray) -> None:
+        """Keep the ``new`` ones of the words just read, or, when memory is full, only the words just read."""
+        if held.nbytes + WORD_BYTES * (len(self.known) + len(new)) <= MOST_BYTES:
+            self.known, self.held = np.insert(self.known, at, keys[new]), held
+            self.starts, self.sizes = np.insert(self.starts, at, starts[new]), np.insert(self.sizes, at, sizes[new])
+            return
+        n = int(np.searchsorted(np.cumsum(sizes * np.int64(held.itemsize) + WORD_BYTES), MOST_BYTES, side="right"))
+        self.held, ends = _gather(held, starts, sizes, np.arange(n), np.arange(n + 1))
+        self.known, self.starts, self.sizes = keys[:n].copy(), ends[:-1].astype(np.int32), sizes[:n].copy()
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
         """The text of each row of ids, without the space that encoding puts first."""
-        used, place = np.unique(ids, return_inverse=True)
-        data, ends = _gather([np.frombuffer(self.text_of[i], dtype=np.uint8) for i in used.tolist()], place, bounds)
-        return [data[a + 1 : b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-
-
-def _gather(parts: list[np.ndarray], place: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Line up ``parts[place]``; ``rows`` bounds the places of each row, the result its values."""
-    if not len(place):
-        return np.zeros(0, dtype=np.int32), np.zeros(len(rows), dtype=np.int64)
-    sizes = np.array([len(p) for p in parts])
-    starts, own = np.cumsum(sizes) - sizes, sizes[place]
-    upto = np.concatenate([[0], np.cumsum(own)])
+        data, ends = _gather(self.piece_bytes, self.piece_starts, self.piece_sizes, ids, bounds)
+        raw, ends = data.tobytes(), ends.tolist()
+        return [raw[a + 1 : b] for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _gather(
+    values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, place: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Line up the parts of ``values`` named by ``place``; ``rows`` bounds the places of each row, the result its values."""
+    own = sizes[place]
+    upto = np.concatenate([[0], np.cumsum(own, dtype=np.int64)])
     index = np.repeat(starts[place] - upto[:-1], own) + np.arange(upto[-1])
-    return np.concatenate(parts)[index], upto[rows]
+    return values[index], upto[rows]
 
 
 def encode_and_decode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
