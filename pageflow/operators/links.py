discover_new_targets: resolve each link once, not five times

Symptom: discover_new_targets spent about half of its CPU time in the JVM, nearly all of it in the stage that resolves links.
Evidence: The plan held the whole resolution of a link five times, because normalize_url used its input text five times inside a lambda, where Spark doesn't share common expressions.
Fix: normalize_url works its text out once and then takes it apart; links are stripped before they are resolved. The URLs are the same as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2690 -> 1383 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 125 -> 77 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 17794 -> 6143 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 639 -> 201 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 3460 -> 1124 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 159 -> 56 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -19,7 +19,8 @@ def linked_urls(pages: DataFrame) -> DataFrame:
     """
     own = keep_ok_responses(pages).select("url", "fetched_at", "html")
     x = with_fields(own, {"links": AllAttr(Sel("a"), "href")})
-    urls = F.transform(F.array_distinct("x.links"), lambda link: normalize_url(resolve_url(F.col("url"), strip_text(link))))
+    links = F.transform(F.array_distinct("x.links"), strip_text)
+    urls = F.transform(links, lambda link: normalize_url(resolve_url("url", link)))
     found = x.select("fetched_at", F.explode(F.array_distinct(urls)).alias("url"))
     return found.where(url_problem("url").isNull()).select("url", "fetched_at")
 

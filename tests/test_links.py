@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from pageflow.functions.urls import resolve_url, url_problem
+from pageflow.functions.urls import normalize_url, resolve_url, url_problem
 from pageflow.operators.links import new_urls
 from pageflow.plans import targets as T
 
@@ -38,6 +38,13 @@ def test_a_user_name_is_no_host(spark):
     assert [r[0] for r in found] == ["empty host", None, "empty host", None]
 
 
+def test_a_url_is_worked_out_once_before_it_is_normalised(spark):
+    urls = ["HTTPS://Me:Pw@A.Test/B?C#d", " x/Y#z\n", "//Host/p", "", None]  # made up for the test
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select(normalize_url(F.reverse(F.reverse("url"))).alias("url"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("reverse(reverse(") == 1
+    assert [r[0] for r in found.collect()] == ["https://Me:Pw@a.test/B?C", "x/Y", "//Host/p", "", None]
+
+
 def test_new_urls_are_counted_once_a_page(spark):
     day = [dt.datetime(2026, 9, d, tzinfo=dt.timezone.utc) for d in range(1, 6)]
     html = '<A HREF=" /new#x ">1</A><a href="../new">2</a><a>3</a><a name="x" href>4</a><a href="mailto:x@y.test">5</a><a href="/old">6</a>'
