unify_observation_history: read plain page markup with one pattern

Symptom: Two thirds of the CPU time of unify_observation_history went into Python, which reads the stored weather pages.
Evidence: A profile of the page reader shows most of its time inside html.parser, which tries several patterns on every tag.
Fix: Text without entities and tags without odd spellings are read with one pattern; html.parser still reads everything else. Pages give the same nodes, also for random broken markup, which a new test checks. All page jobs gain from it.
Effect: at 1 GB of input CPU 1676 -> 1106 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 103 -> 60 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8774 -> 5719 s, shuffle 7.40 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 367 -> 199 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1612 -> 1167 s, shuffle 1.29 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 98 -> 63 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -24,6 +24,7 @@ The class test used by selectors passes when one class token, or the whole class
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -44,6 +45,16 @@ HIDDEN_TEXT_TAGS = frozenset({"script", "style"})
 WHITESPACE_TAGS = frozenset({"pre", "textarea"})
 ASCII_WHITESPACE = " \n\t\f\r"
 
+# Text without entities up to a plain tag: an end tag, or a start tag whose attributes are all written
+# name="value". Left out are elements whose content html.parser may take as text.
+PLAIN_MARKUP = re.compile(
+    r"""([^<&]*)<(?:/([a-z][a-z0-9]*)
+    |(?!(?:script|style|title|textarea|xmp|iframe|noembed|noframes|plaintext)\b)
+     ([a-z][a-z0-9]*)((?:[ ][a-z][-a-z0-9]*="[^"&]*")*))>""",
+    re.VERBOSE | re.IGNORECASE | re.ASCII,
+)
+PLAIN_ATTRIBUTE = re.compile(r' ([^=]+)="([^"]*)"')
+
 _TEXT, _OTHER = -1, -2
 
 PAGES_AT_ONCE = 100
@@ -177,6 +188,30 @@ class _Builder(HTMLParser):
 
     handle_comment = handle_decl = handle_pi = unknown_decl = _other
 
+    def parse_starttag(self, i):
+        return self._plain_markup(super().parse_starttag(i))
+
+    def parse_endtag(self, i):
+        return self._plain_markup(super().parse_endtag(i))
+
+    def _plain_markup(self, at: int) -> int:
+        """Reads on from ``at`` while the markup is plain, and returns where ``html.parser`` has to go on.
+
+        That parser tries several patterns on every tag, which takes most of the time of a page. Plain
+        markup needs one, and means the same.
+        """
+        if at < 0 or self.cdata_elem:
+            return at
+        while plain := PLAIN_MARKUP.match(self.rawdata, at):
+            text, closed, opened, attrs = plain.groups()
+            self.handle_data(text)
+            if closed:
+                self.handle_endtag(closed.lower())
+            else:
+                self.handle_starttag(opened.lower(), [(name.lower(), value) for name, value in PLAIN_ATTRIBUTE.findall(attrs)])
+            at = plain.end()
+        return at
+
     def parse_marked_section(self, i, report=1):
         """Reads an unknown ``<![...>`` section as a comment, as browsers do, and goes on after it."""
         try:

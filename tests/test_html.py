@@ -2,7 +2,9 @@
 with an independent tree-based reading."""
 
 import os
+import random
 import re
+from html.parser import HTMLParser
 
 import duckdb
 import pytest
@@ -18,6 +20,7 @@ from pageflow.functions.html import (
     Scope,
     Sel,
     TableRows,
+    _Builder,
     extract,
     parse_page,
 )
@@ -73,6 +76,40 @@ def test_attributes_and_rows():
     assert TableRows("value", min_cells=1).value(page) == ["1", " 5% ", "no label"]
 
 
+# Made-up pieces of markup, plain and odd. Joined at random they get every kind of neighbours.
+PIECES = (
+    "<td>|</td>|<TR>|</Tr>|<p>|</p>|<pre>|</pre>|<h1>|</h1>|<br>|<br/>|<div/>|<a:b>|<x-y>|</x-y>|</td >|</ td>|<p\t>|<p\x00>|<p<p>|</p<p>|</>|</3>|<3>|"
+    "a b|\n|\xa0|\x1c|&amp;|&nbsp|&#x41;|a&b|<|>|\"|'|=|&|</|<!|"
+    '<a href="/x?a=1">|<a href="x&amp;y">|<A HREF=\'y\'>|<a b="1"c="2">|<a b="1"  c="2" >|<a b = "1">|<a b="<p>\n">|<a B="X" b="y">|<a b>|<a b="">|<a b=">|<i class="k" />|'
+    '<script>|<script src="x">|</script>|</SCRIPT >|<style>|</style>|<title>|</title>|<textarea>|</textarea>|<plaintext>|'
+    "<!-- c -->|<!--|-->|<!doctype html>|<?x?>|<![if x]>|<![CDATA[|]]>|<\u212a>|</\u212a>|<a \u017f=\"1\">"
+).split("|")
+
+
+def nodes(html):
+    try:
+        page = parse_page(html)
+    except Exception as e:
+        return type(e)
+    return [getattr(page, name) for name in page.__slots__]
+
+
+def test_plain_markup_means_what_the_general_parser_reads(monkeypatch):
+    pick = random.Random(7)
+    pages = ["".join(pick.choices(PIECES, k=pick.randint(1, 25))) for _ in range(20_000)]
+    found = [nodes(p) for p in pages]
+    monkeypatch.setattr(_Builder, "_plain_markup", lambda self, at: at)
+    assert [p for p, x in zip(pages, found) if nodes(p) != x] == []
+
+
+def test_plain_tags_do_not_take_the_general_way(monkeypatch):
+    general = []
+    for name in ("parse_starttag", "parse_endtag"):
+        monkeypatch.setattr(HTMLParser, name, lambda self, i, read=getattr(HTMLParser, name): general.append(self.rawdata[i : i + 3]) or read(self, i))
+    page = parse_page('<table class="t"><tr><th>a</th><td id="x" class="y">b</td></tr><tr><td>&lt;</td></tr></table>')
+    assert general == ["<ta", "</t"] and [page.text(i) for i in page.elements("td")] == ["b", "<"]
+
+
 def test_scope_counts_text_and_comment_siblings():
     sel = AllChildAttr(Sel("h3"), "a", "title", scope=Scope(Sel("div", cls="alert alert-warning")))
     with_newline = "<div class='alert alert-warning'>w</div>\n<section><h3><a title='T'>t</a></h3><h3>x</h3></section>"
