page_forecast_accuracy: shuffle readings once, by station and hour

Symptom: page_forecast_accuracy shuffled 107 MB for 0.03 GB of input, nearly half of it readings.
Evidence: Dropping copied lines dealt readings out by all their columns (43 MB); averaging then dealt them out again by station and hour (7 MB). The second shuffle shrinks little where there are many partitions.
Fix: Copies have the same station and time, so readings are dealt out by station and hour at once, and copies are dropped where the hour is averaged. Only the means move again, for the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1570 -> 1149 s, shuffle 0.98 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 110 -> 72 s, peak JVM execution memory of a task 319 -> 268 MB; at 6 GB of input CPU 8560 -> 5702 s, shuffle 6.56 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 368 -> 233 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 1410 -> 1138 s, shuffle 0.98 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 95 -> 72 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -50,11 +50,21 @@ def printed_forecasts(pages: DataFrame) -> DataFrame:
 
 def hourly_means(raw: DataFrame) -> DataFrame:
     """``(station_id, hour, observed)``: the mean of the readings less than half an hour before each
-    full hour or up to, not including, half an hour after it. Copies of a line count once."""
+    full hour or up to, not including, half an hour after it. Copies of a line count once.
+
+    Copies have the same station and time, so they meet in the task that averages their hour, and
+    readings are shuffled once.
+    """
     rows = clean_observations(raw).where(_finite(F.col("temperature")))
-    rows = rows.select("source_file", "line_no", "station_id", "date", "temperature").distinct()
     hour = F.floor((F.unix_micros("date") + _HOUR_US // 2) / _HOUR_US).alias("hour")
-    return rows.groupBy("station_id", hour).agg(F.avg("temperature").alias("observed"))
+    readings = Window.partitionBy("station_id", "hour")
+    lines = readings.orderBy("source_file", "line_no", "date", "temperature")
+    number, rank = F.row_number().over(lines), F.rank().over(lines)  # copies of a line share its rank
+    rows = rows.select("station_id", hour, "source_file", "line_no", "date", "temperature")
+    rows = rows.select("station_id", "hour", number.alias("number"), F.when(number == rank, F.col("temperature")).alias("temperature"))
+    means = rows.select("station_id", "hour", "number", F.avg("temperature").over(readings).alias("observed"))
+    # Later joins then run in tasks of their own, which don't also hold the sorted readings.
+    return means.where(F.col("number") == 1).drop("number").hint("rebalance", "station_id", "hour")
 
 
 def forecast_accuracy(forecasts: DataFrame, means: DataFrame) -> DataFrame:

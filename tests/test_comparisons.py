@@ -36,6 +36,20 @@ def test_forecasts_meet_readings_around_their_hour(spark):
     assert found == [(1, 3, 2, 5.0, 5.0), (24, 3, 0, None, None)]
 
 
+def test_readings_are_shuffled_once_and_copies_count_once(spark):
+    # Made-up lines: copies, also without a file, number or station, and lines that differ in one field only.
+    lines = [(1, "f", 1, "10:00:00", "10")] * 3 + [(1, "f", 2, "10:00:00", "10"), (1, "g", 1, "10:00:00", "10"), (1, "f", 1, "10:00:01", "30")]
+    lines += [(2, None, None, "10:00:00", "10")] * 2 + [(2, None, None, "10:00:01", "40"), (2, None, None, "10:00:01", "-0"), (2, None, None, "10:00:01", "0")]
+    lines += [(None, "f", 1, "10:00:00", "5")] * 2 + [(None, "f", 2, "10:29:59", "6"), (None, "f", 2, "10:30:00", "7"), (3, "f", 9, "10:00:00", "NaN")]
+    raw = [(s, f"2026-09-01 {at}", t, "5", "5", f, n) for s, f, n, at, t in lines]
+    raw = spark.createDataFrame(raw, "station_id long, date string, temperature string, humidity string, wind_speed string, source_file string, line_no int")
+    means = C.hourly_means(raw)
+    hour = int(dt.datetime(2026, 9, 1, 10, tzinfo=UTC).timestamp()) // 3600
+    assert {tuple(r) for r in means.collect()} == {(1, hour, 15.0), (2, hour, 50 / 3), (None, hour, 5.5), (None, hour + 1, 7.0)} and means.count() == 4
+    shuffles = re.findall(r"Exchange (.*)", means._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1])
+    assert shuffles and all(re.match(r"hashpartitioning\(station_id#\w+, hour#\w+,", x) for x in shuffles)
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_forecast_accuracy_equals_a_nested_loop(spark, data_root, name):
     d = data_folder(data_root, name)
